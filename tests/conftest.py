@@ -9,15 +9,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import sys
 import tempfile
 from collections import Counter
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from newsloom.session import build_session  # noqa: E402
+from newsloom.session import build_session
 
 TABLES = ["headlines", "news_lines", "listing_pages", "title_corpus", "vector_samples",
           "predict_requests", "lexicon", "stopwords", "watch_terms", "sites"]

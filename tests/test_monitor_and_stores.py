@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.operators import monitor
 from newsloom.plans import monitor_jobs as mo
 from newsloom.plans import store_jobs as st
-from newsloom.sources import sinks
+from newsloom.sources import jdbc, sinks
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     (mo.sensitive_term_daily, mo.SENSITIVE_TERM_DAILY_SQL),
     (mo.predict_heat, mo.PREDICT_HEAT_SQL),
     (st.news_backfill_merge, st.NEWS_BACKFILL_MERGE_SQL),
+    (st.news_jdbc_roundtrip, st.NEWS_JDBC_ROUNDTRIP_SQL),
 ]
 
 
@@ -123,3 +124,18 @@ def test_backfill_is_idempotent(spark, scratch_dir):
     added = st.merge_archive_into_store(spark, store, lines).count()
     assert added == st.news_backfill_merge(spark, d).count() and added > 0
     assert st.merge_archive_into_store(spark, store, lines).count() == 0
+
+
+def test_jdbc_modes(spark, scratch_dir):
+    # Made-up rows with NULLs, '' and edge spaces.
+    rows = [("科技", " 标题, 带逗号 ", "http://a.example/1", "2016-01-02 03:04"),
+            ("", "", None, None), (" 体育", "x" * 600, "/rel", "2016-")]
+    df = spark.createDataFrame(rows, "label string, title string, url string, time string")
+    url = f"jdbc:derby:{scratch_dir}/db;create=true"
+    jdbc.write_news(df, url, "news", mode="overwrite", buckets=3)
+    jdbc.write_news(df, url, "news", mode="append", buckets=3)
+    twice = Counter(tuple(r) for r in jdbc.read_news(spark, url, "news", buckets=3).collect())
+    assert twice == Counter({tuple(r): 2 for r in rows})
+    jdbc.write_news(df, url, "news", mode="overwrite", buckets=3)
+    once = Counter(tuple(r) for r in jdbc.read_news(spark, url, "news", buckets=3).collect())
+    assert once == Counter(tuple(r) for r in rows)
