@@ -244,6 +244,38 @@ def sites_list(spark: SparkSession, data_dir: str) -> DataFrame:
 SITES_LIST_SQL = "SELECT title, url FROM sites"
 
 
+
+def site_news_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline rows, distinct urls and newest time per crawled site, matched by url host.
+
+    Sites are de-duplicated on trimmed title and host; a site with no rows
+    shows zeros, so a source that stopped yielding news stands out.
+    Headlines are reduced per (host, url) and then per host before the join,
+    so a host holding a third of all rows is collapsed map-side and the join
+    sees one row per host; that side is already hash-partitioned by host, so
+    only the small site list moves.
+    """
+    sites = read_table(spark, data_dir, "sites").select(
+        F.trim("title").alias("site_title"), urls.url_host(F.col("url")).alias("host")).distinct()
+    h = _with_host(_headlines(spark, data_dir).select("url", "time")).where(F.col("host").isNotNull())
+    per_url = h.groupBy("host", "url").agg(F.count(F.lit(1)).alias("c"), F.max("time").alias("t"))
+    per_host = per_url.groupBy("host").agg(
+        F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_urls"), F.max("t").alias("latest_time"))
+    joined = sites.join(per_host, "host", "left")
+    return joined.select("site_title", "host",
+                         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+                         F.coalesce("n_urls", F.lit(0)).cast("bigint").alias("n_urls"), "latest_time")
+
+
+SITE_NEWS_COUNTS_SQL = f"""
+WITH s AS (SELECT DISTINCT trim(title) AS site_title, {HOST_SQL} AS host FROM sites),
+h AS (SELECT {HOST_SQL} AS host, count(*) AS n_rows, count(DISTINCT url) AS n_urls, max(time) AS latest_time
+      FROM headlines GROUP BY 1)
+SELECT s.site_title, s.host, coalesce(h.n_rows, 0) AS n_rows, coalesce(h.n_urls, 0) AS n_urls, h.latest_time
+FROM s LEFT JOIN h ON s.host = h.host
+"""
+
+
 def news_dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per exact url: its first sighting by fetch time and crawl position.
 
@@ -284,6 +316,28 @@ FROM headlines WHERE url IS NOT NULL GROUP BY url HAVING count(*) >= 2
 """
 
 
+def url_title_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Urls that came back with an edited title: their titles in order of first sighting.
+
+    Rows are reduced to one per (url, title) with its first fetch time before
+    grouping per url, so the gathered list holds one entry per distinct title,
+    never one per crawl row.
+    """
+    h = _headlines(spark, data_dir).where(F.col("url").isNotNull())
+    per_title = h.groupBy("url", "title").agg(F.min("fetched_at").alias("first_seen"))
+    per_url = per_title.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_titles"),
+        F.array_sort(F.collect_list(F.struct("first_seen", "title"))).alias("seen"))
+    return per_url.where(F.col("n_titles") >= 2).select(
+        "url", F.col("n_titles").cast("bigint"), F.col("seen.title").alias("titles"))
+
+
+URL_TITLE_EDITS_SQL = """
+WITH t AS (SELECT url, title, min(fetched_at) AS f FROM headlines WHERE url IS NOT NULL GROUP BY url, title)
+SELECT url, count(*) AS n_titles, list(title ORDER BY f, title) AS titles FROM t GROUP BY url HAVING count(*) >= 2
+"""
+
+
 def complete_time(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Re-date times with ``year`` and derive a UTC timestamp (NULL if invalid)."""
     h = _headlines(spark, data_dir)

@@ -27,6 +27,8 @@ CASES = [
     (hr.category_preview, hr.CATEGORY_PREVIEW_SQL),
     (hr.news_head, hr.NEWS_HEAD_SQL),
     (hr.sites_list, hr.SITES_LIST_SQL),
+    (hr.site_news_counts, hr.SITE_NEWS_COUNTS_SQL),
+    (hr.url_title_edits, hr.URL_TITLE_EDITS_SQL),
     (hr.news_dedup_by_url, hr.NEWS_DEDUP_BY_URL_SQL),
     (hr.repeated_urls, hr.REPEATED_URLS_SQL),
     (hr.complete_time, hr.COMPLETE_TIME_SQL),
