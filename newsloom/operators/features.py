@@ -71,10 +71,14 @@ def categorical_buckets(featurized: DataFrame, vec_col: str = "tfidf", max_categ
 
     Codes follow the feature indexer: 0.0 first when present, then the other
     values ascending.  A slot absent from a sparse vector counts as 0.0.
+    Distinct values are counted per slot with an aggregate (partial counts
+    map-side), so a slot with millions of distinct values never sits in one
+    task; only the few values of the kept slots are ranked.
     """
     values = featurized.select(F.posexplode(vector_to_array(vec_col)).alias("bucket", "value")).distinct()
-    w_count = Window.partitionBy("bucket")
-    small = values.withColumn("k", F.count(F.lit(1)).over(w_count)).where(F.col("k") <= max_categories)
+    kept = values.groupBy("bucket").agg(F.count(F.lit(1)).alias("k")).where(
+        F.col("k") <= max_categories).select("bucket")
+    small = values.join(kept, "bucket", "left_semi")
     order = Window.partitionBy("bucket").orderBy((F.col("value") != 0.0).asc(), F.col("value").asc())
     return small.select(F.col("bucket").cast("int"), "value",
                         (F.row_number().over(order) - 1).cast("int").alias("category"))
