@@ -41,16 +41,19 @@ def matched_term_lists(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return hits.groupBy("text").agg(F.array_sort(F.collect_set("term")).alias("matched_terms"))
 
 
-def daily_forecast(daily: DataFrame, topic_col: str = "label", window_days: int = 7) -> DataFrame:
+def daily_forecast(daily: DataFrame, topic_col: str = "label", window_days: int = 7,
+                   origin=None) -> DataFrame:
     """Next-day volume from a least-squares line over the last ``window_days`` days.
 
     ``daily`` holds ``(topic, day, n)`` on a dense calendar.  Sums are kept as
     integers and the fitted value at the next day is one division:
     ``(Sy*Sxx + Sxy*(k*x_next - Sx)) / (k*Sxx)`` with ``Sxx = k*Sxx' - Sx^2``
     and ``Sxy = k*Sxy' - Sx*Sy``; a one-point window gives ``n``.  The result
-    is floored at zero.
+    is floored at zero.  ``origin``, a date Column, is day number 0 (any
+    fixed date gives the same forecast); a caller that already knows the
+    first day passes it and saves a pass over ``daily``.
     """
-    first = daily.agg(F.min("day")).scalar()
+    first = origin if origin is not None else daily.agg(F.min("day")).scalar()
     x = F.datediff(F.col("day"), first).cast("long")
     w = Window.partitionBy(topic_col).orderBy("day").rowsBetween(-(window_days - 1), 0)
     d = daily.withColumn("_x", x)

@@ -196,9 +196,14 @@ def headline_label_predictions(spark: SparkSession, data_dir: str, model_dir: st
 def vector_classifier(spark: SparkSession, data_dir: str, num_features: int = 100) -> DataFrame:
     """Tree trained and evaluated on LIBSVM sample vectors."""
     parsed = libsvm.parse_libsvm(read_table(spark, data_dir, "vector_samples"))
-    samples = libsvm.to_dense_features(parsed, num_features).select("sample_id", "label", "features")
-    model, data = classify.fit_vector_classifier(samples)
-    ev = classify.evaluate_vectors(model, data)
+    # Parsed once and kept for the label encoder, bucket indexer, tree and
+    # evaluation passes, each of which would otherwise re-parse every line.
+    samples = libsvm.to_dense_features(parsed, num_features).select("sample_id", "label", "features").persist()
+    try:
+        model, data = classify.fit_vector_classifier(samples)
+        ev = classify.evaluate_vectors(model, data)
+    finally:
+        samples.unpersist()
     return spark.createDataFrame(
         [(ev.n_train, ev.n_test, ev.accuracy, 1.0 - ev.accuracy, ev.depth, ev.num_nodes)],
         "n_train bigint, n_test bigint, accuracy double, test_error double, depth int, num_nodes int")

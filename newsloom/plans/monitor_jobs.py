@@ -70,12 +70,13 @@ def predict_heat(spark: SparkSession, data_dir: str, window_days: int = 7) -> Da
     dated = h.select("label", times.news_day(F.col("time")).alias("day")).where(F.col("day").isNotNull())
     counts = dated.groupBy("label", "day").agg(F.count(F.lit(1)).alias("n"))
     span = dated.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    # One small job for both ends; the calendar and the day numbers use them as literals.
+    lo, hi = (F.lit(v) for v in span.first())
     calendar = counts.select("label").distinct().select(
         "label", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("day"))
     daily = calendar.join(counts, ["label", "day"], "left").select(
         "label", "day", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-    return monitor.daily_forecast(daily, "label", window_days)
+    return monitor.daily_forecast(daily, "label", window_days, origin=lo)
 
 
 PREDICT_HEAT_SQL = r"""
