@@ -30,7 +30,8 @@ class Evaluation:
     num_nodes: int
 
 
-def _tree_stage(model: PipelineModel):
+def tree_stage(model: PipelineModel):
+    """The fitted decision tree inside a pipeline model."""
     return next(s for s in model.stages if hasattr(s, "numNodes"))
 
 
@@ -70,7 +71,7 @@ def evaluate(model: PipelineModel, labelled: DataFrame) -> Evaluation:
         F.sum((F.col("split") == "train").cast("long")).alias("n_train"),
         F.sum((F.col("split") == "test").cast("long")).alias("n_test")).first()
     acc = scored.agg(F.avg((F.col("predicted_label") == F.col("label")).cast("double"))).first()[0]
-    tree = _tree_stage(model)
+    tree = tree_stage(model)
     return Evaluation(int(stats.n_train or 0), int(stats.n_test or 0), float(acc or 0.0), tree.depth, tree.numNodes)
 
 
@@ -103,5 +104,5 @@ def evaluate_vectors(model: PipelineModel, data: DataFrame) -> Evaluation:
         F.sum((F.col("split") == "train").cast("long")).alias("n_train"),
         F.sum((F.col("split") == "test").cast("long")).alias("n_test")).first()
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label_idx")).cast("double"))).first()[0]
-    tree = _tree_stage(model)
+    tree = tree_stage(model)
     return Evaluation(int(stats.n_train or 0), int(stats.n_test or 0), float(acc or 0.0), tree.depth, tree.numNodes)

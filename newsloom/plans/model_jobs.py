@@ -8,7 +8,7 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text
@@ -148,6 +148,31 @@ def category_classifier(spark: SparkSession, data_dir: str, model_dir: str | Non
         "num_features int")
 
 
+def tree_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The saved classifier's tree: its depth and size and the buckets it splits on.
+
+    The saved tree is a Parquet table of nodes; split nodes are grouped by
+    their bucket with Spark.  ``importance`` is the bucket's share of the
+    tree's total gain weighted by the rows reaching each split (Spark's
+    feature importance for one tree).  One row per bucket used in a split,
+    ranked by importance, with the tree's depth and node count alongside.
+    """
+    path = model_dir or model_dir_for(spark, data_dir)
+    model = saved_category_model(spark, data_dir, path)
+    tree = classify.tree_stage(model)
+    nodes = spark.read.parquet(f"{path}/stages/*_DecisionTreeClassifier_*/data")
+    splits = nodes.where(F.col("leftChild") >= 0).select(
+        F.col("split.featureIndex").alias("bucket"), (F.col("gain") * F.col("rawCount")).alias("weighted"))
+    per_bucket = splits.groupBy("bucket").agg(F.count(F.lit(1)).alias("splits"), F.sum("weighted").alias("g"))
+    # One row per bucket of the model's width: the ranking window is bounded by num_features.
+    everything = Window.partitionBy(F.lit(0))
+    ranked = Window.orderBy(F.col("g").desc(), F.col("bucket").asc())
+    return per_bucket.select(
+        F.row_number().over(ranked).cast("int").alias("rank"), F.col("bucket").cast("int"),
+        F.col("splits").cast("bigint"), (F.col("g") / F.sum("g").over(everything)).alias("importance"),
+        F.lit(tree.depth).cast("int").alias("depth"), F.lit(tree.numNodes).cast("int").alias("num_nodes"))
+
+
 def classifier_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Held-out corpus rows scored by the saved classifier."""
     model = saved_category_model(spark, data_dir, model_dir)

@@ -100,6 +100,16 @@ def test_category_classifier_laws(spark, scratch_dir):
         features.split_column(F.col("doc_id")) == "test")
     again = {r.doc_id: r.predicted_label for r in reloaded.transform(test).collect()}
     assert again == {r.doc_id: r.predicted_label for r in rows}
+    # The tree report agrees with the fitted model: sizes, split count and importances.
+    report = mj.tree_summary(spark, d, model_dir).collect()
+    tree = next(s for s in reloaded.stages if hasattr(s, "featureImportances"))
+    assert {(r.depth, r.num_nodes) for r in report} <= {(summary.depth, summary.num_nodes)}
+    assert sum(r.splits for r in report) == (summary.num_nodes - 1) // 2
+    assert [r.rank for r in report] == list(range(1, len(report) + 1))
+    importances = tree.featureImportances.toArray()
+    for r in report:
+        assert abs(r.importance - importances[r.bucket]) < 1e-9
+    assert {r.bucket for r in report} >= {i for i, v in enumerate(importances) if v > 0}
 
 
 def test_separable_data_is_learnt(spark):
