@@ -2,8 +2,9 @@
 
 Per micro-batch: parse, match the watch terms, keep each url's first
 matching line by (landed_at, file_name, line_no), drop urls already alerted
-in earlier batches (an anti-join against the alert store, which holds only
-alerting urls) and append the rest as this batch's alerts.
+in earlier batches (the alert store, which holds only alerting urls, is
+probed with this batch's urls rather than shuffled) and append the rest as
+this batch's alerts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import monitor
 from ..sources import news_lines
-from .common import batch_path, earlier_batches, landed_lines, run_batches
+from .common import batch_path, earlier_batches, landed_lines, not_yet_stored, run_batches
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
@@ -49,9 +50,14 @@ def start(spark: SparkSession, landing_dir: str, terms: DataFrame, out_dir: str,
     parsed = parsed.where(F.col("url") != "")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        raised = earlier_batches(spark, out_dir, batch_id, ALERT_SCHEMA).select("url")
-        fresh = first_alerts(batch, norm_terms).join(raised, "url", "left_anti")
-        fresh.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+        # Kept for the size check, the store probe and the write.
+        candidates = first_alerts(batch, norm_terms).persist()
+        try:
+            raised = earlier_batches(spark, out_dir, batch_id, ALERT_SCHEMA)
+            fresh = not_yet_stored(candidates, raised)
+            fresh.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+        finally:
+            candidates.unpersist()
 
     return run_batches(parsed, write, checkpoint, available_now)
 

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.small import size_checked_broadcast
 from ..sources import news_lines
 
+# Distinct urls of one micro-batch that may be broadcast to probe a store.
+BATCH_KEYS_BROADCAST_ROWS = 5_000_000
+
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of landed lines; files are taken oldest first."""
@@ -55,3 +59,16 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(root)
     newest = stored.agg(F.max("batch_id")).scalar()
     return stored.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def not_yet_stored(batch_rows: DataFrame, stored: DataFrame, key: str = "url") -> DataFrame:
+    """Rows of ``batch_rows`` whose ``key`` is absent from ``stored``.
+
+    The store only grows, so it is never shuffled: its key column is scanned
+    and probed with the batch's own keys (broadcast after a size check), which
+    finds the few batch keys already stored; the final anti-join is between
+    two batch-sized tables.
+    """
+    keys = size_checked_broadcast(batch_rows.select(key).distinct(), BATCH_KEYS_BROADCAST_ROWS)
+    seen = stored.select(key).join(keys, key, "left_semi").distinct()
+    return batch_rows.join(seen, key, "left_anti")

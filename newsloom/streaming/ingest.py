@@ -13,7 +13,8 @@ Per micro-batch:
    uninterrupted run would have dropped.
 3. Of the remaining rows each url keeps its first line by (landed_at,
    file_name, line_no), and urls already stored by earlier batches are
-   removed with an anti-join.
+   removed: the store is scanned and probed with this batch's urls, so it
+   is never shuffled however large it grows.
 
 News, quarantine and progress are written as ``batch_id=N`` folders with
 overwrite, so a replayed batch replaces its own output.
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import times
 from ..sources import news_lines
-from .common import batch_path, earlier_batches, landed_lines, run_batches
+from .common import batch_path, earlier_batches, landed_lines, not_yet_stored, run_batches
 
 NEWS_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
@@ -90,12 +91,16 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, news_dir: str
     on_time = valid.join(F.broadcast(marks), "landed_at").where(
         F.col("mark").isNull() | (F.col("event") >= F.col("mark")))
 
+    # Kept for the size check, the store probe and the write.
     first = on_time.groupBy("url").agg(F.min(F.struct(
-        "landed_at", "file_name", "line_no", "label", "title", "time")).alias("r"))
-    stored = earlier_batches(spark, news_dir, batch_id, NEWS_SCHEMA).select("url")
-    fresh = first.join(stored, "url", "left_anti").select(
-        "url", "r.label", "r.title", "r.time", "r.file_name", "r.line_no", "r.landed_at")
-    fresh.write.mode("overwrite").parquet(batch_path(news_dir, batch_id))
+        "landed_at", "file_name", "line_no", "label", "title", "time")).alias("r")).persist()
+    try:
+        stored = earlier_batches(spark, news_dir, batch_id, NEWS_SCHEMA)
+        fresh = not_yet_stored(first, stored).select(
+            "url", "r.label", "r.title", "r.time", "r.file_name", "r.line_no", "r.landed_at")
+        fresh.write.mode("overwrite").parquet(batch_path(news_dir, batch_id))
+    finally:
+        first.unpersist()
 
     valid.agg(F.max("event").alias("max_event")).write.mode("overwrite").parquet(
         batch_path(progress_dir, batch_id))
