@@ -276,6 +276,27 @@ FROM s LEFT JOIN h ON s.host = h.host
 """
 
 
+NEWS_VIEW = "news"
+DEFAULT_NEWS_SQL = "SELECT label, count(*) AS n FROM news GROUP BY label"
+
+
+def news_sql_view(spark: SparkSession, data_dir: str, statement: str = DEFAULT_NEWS_SQL,
+                  view: str = NEWS_VIEW) -> DataFrame:
+    """Expose the four news fields of every headline to SQL and run ``statement``.
+
+    The headlines are registered as the temporary view ``view`` (``news`` by
+    default) of this session, so analysts can query crawled news in plain
+    SQL; the default statement counts headlines per category.  The view is
+    a lazy plan over the Parquet table, so a statement's filters and columns
+    still reach the scan.
+    """
+    _headlines(spark, data_dir).select(*NEWS_COLS).createOrReplaceTempView(view)
+    return spark.sql(statement)
+
+
+NEWS_SQL_VIEW_SQL = "SELECT label, count(*) AS n FROM headlines GROUP BY label"
+
+
 def news_dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per exact url: its first sighting by fetch time and crawl position.
 

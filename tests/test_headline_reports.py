@@ -87,3 +87,12 @@ def test_keyword_is_literal(spark):
         "SELECT count(*) FROM headlines WHERE contains(title, '.*')").fetchall()[0][0]
     assert hr.news_search_keyword(spark, d, kw="").count() == duck(d).execute(
         "SELECT count(*) FROM headlines WHERE title IS NOT NULL").fetchall()[0][0]
+
+
+def test_sql_view_runs_statements(spark):
+    d = data_dir("odd")
+    con = duck(d)
+    assert_same_rows(hr.news_sql_view(spark, d), con, hr.NEWS_SQL_VIEW_SQL)
+    stmt = "SELECT title, url FROM news WHERE label = '科技' AND time IS NOT NULL"
+    assert_same_rows(hr.news_sql_view(spark, d, stmt), con,
+                     "SELECT title, url FROM headlines WHERE label = '科技' AND time IS NOT NULL")
