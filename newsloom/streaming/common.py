@@ -64,11 +64,12 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def not_yet_stored(batch_rows: DataFrame, stored: DataFrame, key: str = "url") -> DataFrame:
     """Rows of ``batch_rows`` whose ``key`` is absent from ``stored``.
 
-    The store only grows, so it is never shuffled: its key column is scanned
-    and probed with the batch's own keys (broadcast after a size check), which
-    finds the few batch keys already stored; the final anti-join is between
-    two batch-sized tables.
+    Both sides hold each key at most once (a batch keeps one row per key and
+    a store never takes a key twice).  The store only grows, so it is never
+    shuffled: its key column is scanned and probed with the batch's keys
+    (broadcast after a size check), which finds the few batch keys already
+    stored; the final anti-join is between two batch-sized tables.
     """
-    keys = size_checked_broadcast(batch_rows.select(key).distinct(), BATCH_KEYS_BROADCAST_ROWS)
-    seen = stored.select(key).join(keys, key, "left_semi").distinct()
+    keys = size_checked_broadcast(batch_rows.select(key), BATCH_KEYS_BROADCAST_ROWS)
+    seen = stored.select(key).join(keys, key, "left_semi")
     return batch_rows.join(seen, key, "left_anti")
