@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm.lines import remove_repeated_lines
+from newsloom.llm.quality import score_quality
 from newsloom.llm.substrings import remove_repeated_passages
 from newsloom.tables import read_table
 
@@ -13,3 +15,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 50 words that an earlier one has are gone."""
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"), length=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that stand earlier, and the number of lines taken out."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"), count="n_removed_lines")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, perplexity and verdict of the quality rules for every document."""
+    return (score_quality(read_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    "kept", "language", "perplexity"))

@@ -110,20 +110,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     run = "start int, n int"
     blocks = docs.select("key", "mark", "text").mapInArrow(
         lambda b: _blocks(b, length), f"anchor long, block long, key long, mark long, {run}")
-    shared = (blocks.groupBy("anchor")
-              .agg(F.min("key").alias("first"), F.max("key").alias("last"),
-                   (F.min("block") != F.max("block")).alias("mixed"))
-              .where("first < last").drop("last"))
+    # The small sides are stored so that each join has exchanges of its own, whose hot keys Spark can split.
+    shared = stored(blocks.groupBy("anchor")
+                    .agg(F.min("key").alias("first"), F.max("key").alias("last"),
+                         (F.min("block") != F.max("block")).alias("mixed"))
+                    .where("first < last").drop("last"), "anchors")
     hits = stored(blocks.join(shared, "anchor"), "shared-anchors")
-    firsts = hits.where("mixed").groupBy("anchor", "block").agg(F.min("key").alias("block_first"))
+    firsts = stored(hits.where("mixed").groupBy("anchor", "block").agg(F.min("key").alias("block_first")), "firsts")
     judged = (hits.where("mixed").join(firsts, ["anchor", "block"])
               .select("key", "mark", "start", "n", (F.col("block_first") < F.col("key")).alias("whole")))
     spans = F.collect_list(F.struct("start", "n")).alias("spans")
     unsure = judged.where("not whole").groupBy("key", "mark").agg(spans)
     windows = stored(docs.join(unsure, ["key", "mark"]).select("key", "mark", "text", "spans").mapInArrow(
         lambda b: _windows(b, length), "window long, key long, mark long, start int"), "open-windows")
-    seen = (windows.groupBy("window").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-            .where("first < last").drop("last"))
+    seen = stored(windows.groupBy("window").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+                  .where("first < last").drop("last"), "seen")
     repeats = (hits.where("not mixed and first < key").select("key", "mark", "start", "n")
                .unionByName(judged.where("whole").drop("whole"))
                .unionByName(windows.join(seen, "window").where("first < key")
