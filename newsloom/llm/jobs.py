@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.lines import remove_repeated_lines
+from newsloom.llm.packing import pack_documents
 from newsloom.llm.quality import score_quality
+from newsloom.llm.similar import similar_documents
 from newsloom.llm.substrings import remove_repeated_passages
 from newsloom.tables import read_table
 
 
+def vocabulary() -> str:
+    """The rank file of the byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document placed in token sequences of 1024 ids."""
+    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, by five-word shingles and a similarity of 0.8."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 50 words that an earlier one has are gone."""
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"), length=50)
