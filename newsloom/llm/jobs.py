@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm.leaks import leaked_items
 from newsloom.llm.lines import remove_repeated_lines
 from newsloom.llm.packing import pack_documents
 from newsloom.llm.quality import score_quality
@@ -46,3 +47,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return (score_quality(read_table(spark, data_dir, "documents"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", "language", "perplexity"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with a passage of a benchmark item, and the item."""
+    return leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
