@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from newsloom.llm.stored import stored
 
 LAST = (1 << 63) - 1
-#: Places of a run of words that a seed looks at; it ignores the others, so a substituted word there is no matter.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7))
+#: Where in a run of eight words a seed takes pairs of neighbours (11011011 and 11110011); it ignores the words
+#: between them, so a substituted word there is no matter.
+MASKS = ((0, 3, 6), (0, 2, 6))
 SPAN = 8
 #: More seeds than this (some 250 bytes each in memory) are joined by a shuffle instead of a broadcast.
 BROADCAST_SEEDS = 200_000
@@ -17,25 +18,24 @@ BROADCAST_SEEDS = 200_000
 
 def _words(text: str) -> Column:
     """One hash for each lower-case word."""
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x09-\x0D ]+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
-
-
-def _seeds(words: str) -> Column:
-    """The seeds of every run of eight words, first all of one mask, then all of the next."""
-    places = F.sequence(F.lit(0), F.size(words) - SPAN)
-
-    def seed(n: int, mask: tuple[int, ...]):
-        return lambda i: F.xxhash64(F.lit(n), *(F.get(words, i + k) for k in mask))
-
-    found = [F.transform(places, seed(n, mask)) for n, mask in enumerate(MASKS)]
-    return F.when(F.size(words) >= SPAN, F.concat(*found)).otherwise(F.array().cast("array<bigint>"))
+    trimmed = F.btrim(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit("\t\n\x0b\f\r "))
+    return F.transform(F.split(trimmed, r"[\x09-\x0D ]+"), lambda w: F.xxhash64(w))
 
 
 def _seeded(df: DataFrame, words: str, keep: list[str], place: str) -> DataFrame:
-    at = F.col("pos") % (F.size(words) - SPAN + 1)
-    return (df.select(*keep, words, F.posexplode(_seeds(words)).alias("pos", "seed"))
-            .select(*keep, words, at.alias(place), "seed"))
+    """One row for each seed of every run of eight words: first all of one mask, then all of the next."""
+    runs = F.size(words) - SPAN + 1
+    # Hashes of neighbouring words are made once and shared by the masks.
+    pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2),
+                        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1)))
+
+    def seed(mask: tuple[int, ...]):
+        return lambda i: F.xxhash64(*(F.get("pairs", i + k) for k in mask))
+
+    seeds = F.concat(*(F.transform(F.sequence(F.lit(0), runs - 1), seed(mask)) for mask in MASKS))
+    return (df.where(F.size(words) >= SPAN).select(*keep, words, pairs.alias("pairs"))
+            .select(*keep, words, F.posexplode(seeds).alias("pos", "seed"))
+            .select(*keep, words, (F.col("pos") % runs).alias(place), "seed"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, same: float) -> DataFrame:

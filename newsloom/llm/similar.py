@@ -52,6 +52,15 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows:
             "bands": pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * bands, out.ravel())})
 
 
+def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of each text."""
+    for batch in sliced(batches):
+        shingle, text = _shingles(Texts(batch.column("text")), size)
+        _, once = np.unique(shingle ^ scramble(text.astype(np.uint64)), return_index=True)
+        yield pa.record_batch({"mark": batch.column("mark").take(pa.array(text[once])),
+                               "shingle": shingle[once].view(np.int64)})
+
+
 def _verify(batches: Iterator[pa.RecordBatch], size: int, similarity: float) -> Iterator[pa.RecordBatch]:
     """The pairs whose whole shingle sets are similar enough."""
     for batch in sliced(batches):
@@ -65,26 +74,18 @@ def _verify(batches: Iterator[pa.RecordBatch], size: int, similarity: float) ->
         yield batch.select(["a", "b"]).filter(pa.array(shared >= similarity * total))
 
 
-def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.995) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links``, one row per given row.
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("key"),
+                       F.xxhash64("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
 
-    Two texts are linked if the Jaccard similarity of their sets of ``size``-word shingles reaches
-    ``similarity``.  Documents connected by links, and exact copies, share a class; ``class_id`` is its smallest
-    ``doc_id``.  ``n_links`` counts the links found from the document's text to other texts: enough to connect
-    the class, not every pair in it.
 
-    Texts that agree in one of the MinHash bands meet in a bucket; ``recall`` is the chance that a pair just at
-    the threshold does.  Each text in a bucket is verified against the bucket's first one, which keeps large
-    groups linear.  Texts of a bucket that are still apart after that are verified against all its other texts,
-    so no link between classes is lost.
+def _classes(texts: DataFrame, similarity: float, size: int, recall: float) -> DataFrame:
+    """Every distinct text that has a word: ``mark``, its first document ``key``, ``class``, ``first`` and ``n_links``.
 
-    A null ``doc_id`` counts as larger than any other.  Texts without a word are in no class but their own:
-    their ``class_id`` is their ``doc_id``.  Other columns are ignored.
+    ``first`` says whether the document is the one that stands for its class.
     """
     rows = 6
     bands = choose_bands(similarity, recall, rows)
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("key"),
-                        F.xxhash64("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(texts.select("key", "mark", "text").mapInArrow(
         lambda b: _signatures(b, size, bands, rows), "mark long, key long, size long, bands array<long>"), "signatures")
     # One document stands for all its exact copies.
@@ -114,9 +115,30 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, r
                     .select("band", "node", F.coalesce("root", "node.mark").alias("root")), "placed")
     main = (placed.groupBy("band", "root").count().groupBy("band")
             .agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    apart = stored(placed.join(main, "band").where("root != main.root")
-                   .select("band", F.col("node").alias("x"), F.col("root").alias("x_root")), "apart")
-    more = verified(apart.join(placed, "band").where("x_root != root").select("x", F.col("node").alias("y")))
+    members = placed.join(main, "band")
+    apart = members.where("root != main.root").select("node.mark").distinct().withColumn("apart", F.lit(True))
+    open_nodes = stored(members.select("node", "root").distinct()
+                        .join(apart, F.col("node.mark") == F.col("mark"), "left").drop("mark"), "open-nodes")
+    # Similar sets share one of their rarest shingles: as many as a set can miss in the other, and one more.
+    shingles = stored(texts.join(open_nodes.select("node.mark", "node.key"), ["mark", "key"]).select("mark", "text")
+                      .mapInArrow(lambda b: _sets(b, size), "mark long, shingle long").distinct(), "shingles")
+    common = stored(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "common-shingles")
+    rarest = (shingles.join(common, "shingle").groupBy("mark")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked")))
+    missing = F.col("node.size") - F.ceil(similarity * F.col("node.size") - 1e-9) + 1
+    own = F.col("node.size") - F.size("ranked")
+    keys = stored(open_nodes.join(rarest, F.col("node.mark") == F.col("mark")).where(missing > own)
+                  .select("node", "root", "apart", own.alias("own"),
+                          F.posexplode(F.slice("ranked.shingle", F.lit(1), (missing - own).cast("int")))
+                          .alias("place", "shingle"))
+                  .select("node", "root", "apart", "shingle", (F.col("node.size") - F.col("own") - F.col("place"))
+                          .alias("rest")), "rarest-shingles")
+    # Sets whose first common shingle is this one have no more in common than what follows it in either.
+    enough = (F.least("x_rest", "rest") * (1 + similarity) >= similarity * (F.col("x.size") + F.col("node.size")) - 1e-6)
+    more = verified(keys.where("apart").select("shingle", F.col("node").alias("x"), F.col("root").alias("x_root"),
+                                               F.col("rest").alias("x_rest"))
+                    .join(keys, "shingle").where("x_root != root").where(enough)
+                    .select("x", F.col("node").alias("y")))
     if not more.isEmpty():
         links = stored(links.union(more), "links")
         roots = components(links)
@@ -126,8 +148,42 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, r
                    .join(degree, "mark", "left")
                    .select("mark", "key", F.coalesce("root", "mark").alias("root"),
                            F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")
-    first = stored(known.groupBy("root").agg(F.min("key").alias("class")), "first-documents")
-    classes = stored(known.join(first, "root").select("mark", "class", "n_links"), "classes")
+    first = stored(known.groupBy("root").agg(F.min(F.struct("key", "mark")).alias("head")), "first-documents")
+    return stored(known.join(first, "root").select("mark", "key", F.col("head.key").alias("class"),
+                                                   (F.col("head.mark") == F.col("mark")).alias("first"), "n_links"),
+                  "classes")
+
+
+def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.995) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``n_links``, one row per given row.
+
+    Two texts are linked if the Jaccard similarity of their sets of ``size``-word shingles reaches
+    ``similarity``.  Documents connected by links, and exact copies, share a class; ``class_id`` is its smallest
+    ``doc_id``.  ``n_links`` counts the links found from the document's text to other texts: enough to connect
+    the class, not every pair in it.
+
+    Texts that agree in one of the MinHash bands meet in a bucket; ``recall`` is the chance that a pair just at
+    the threshold does.  Each text in a bucket is verified against the bucket's first one, which keeps large
+    groups linear.  Where texts of a bucket are still apart after that, those that share one of their rarest
+    shingles are verified too: no pair can reach the threshold without one, so no link between classes is lost.
+
+    A null ``doc_id`` counts as larger than any other.  Texts without a word are in no class but their own:
+    their ``class_id`` is their ``doc_id``.  Other columns are ignored.
+    """
+    texts = _texts(docs)
+    classes = _classes(texts, similarity, size, recall).select("mark", "class", "n_links")
     return (texts.select("doc_id", "key", "mark").join(classes, "mark", "left")
             .select("doc_id", F.nullif(F.coalesce("class", "key"), F.lit(LAST)).alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def distinct_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.995) -> DataFrame:
+    """The given documents with all their columns, one of each class of :func:`similar_documents`: the first.
+
+    Texts without a word all stay; rows that repeat a ``doc_id`` and its text are reduced to one.
+    """
+    classes = _classes(_texts(docs), similarity, size, recall).select("mark", F.col("key").alias("head"), "first")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("key"),
+                       F.xxhash64("text").alias("mark"))
+    return (rows.join(classes, "mark", "left").where("first is null or (first and key = head)")
+            .dropDuplicates(["mark", "key"]).select("row.*"))
