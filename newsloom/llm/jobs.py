@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm.language_model import score_texts
 from newsloom.llm.leaks import leaked_items
+from newsloom.llm.licenses import find_licenses
 from newsloom.llm.lines import remove_repeated_lines
 from newsloom.llm.packing import pack_documents
 from newsloom.llm.quality import score_quality
@@ -52,3 +54,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with a passage of a benchmark item, and the item."""
     return leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model trained on four fifths of them."""
+    return score_texts(read_table(spark, data_dir, "documents"), vocabulary())

@@ -65,15 +65,20 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 class Texts:
-    """The bytes of a text column, with its words: ``first[i]:first[i + 1]`` are the words of text ``i``."""
+    """The bytes of a text column, with its words: ``first[i]:first[i + 1]`` are the words of text ``i``.
 
-    def __init__(self, column: pa.Array):
+    ``fold`` maps every byte to the one to read instead, such as a capital to its small letter.
+    """
+
+    def __init__(self, column: pa.Array, fold: np.ndarray | None = None):
         column = pc.fill_null(column, "").cast(pa.large_string())
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
         low, high = (int(offsets[0]), int(offsets[-1])) if len(column) else (0, 0)
         self.offsets = offsets - low if len(column) else np.zeros(1, np.int64)
         self.bytes = np.frombuffer(data, np.uint8)[low:high] if high > low else np.zeros(0, np.uint8)
+        if fold is not None:
+            self.bytes = fold[self.bytes]
         self.solid = ~_WHITE[self.bytes]
         begin, end = self.solid.copy(), self.solid.copy()
         begin[1:] &= ~self.solid[:-1]
