@@ -78,7 +78,7 @@ def _count(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordB
 
 
 def _windows(found: _Ids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the ids of overlapping windows, which of them to score, and the text of each window.
+    """Places of the ids of overlapping windows, which of them to score, and which windows open a text.
 
     The first ids of every window but a text's first are context: the window before has scored them.
     """
@@ -88,7 +88,7 @@ def _windows(found: _Ids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     number = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
     place = (found.offsets[text] + number * (WINDOW - OVERLAP))[:, None] + np.arange(WINDOW)
     score = (place < found.offsets[text + 1][:, None]) & ((number == 0)[:, None] | (np.arange(WINDOW) >= OVERLAP))
-    return np.minimum(place, len(found.ids) - 1), score, text
+    return np.minimum(place, len(found.ids) - 1), score, number == 0
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -137,10 +137,11 @@ def gradient(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray,
     return grad
 
 
-def _inputs(rank: np.ndarray, found: _Ids, place: np.ndarray) -> np.ndarray:
+def _inputs(rank: np.ndarray, found: _Ids, place: np.ndarray, opening: np.ndarray) -> np.ndarray:
     """The id before each place, or the mark for the start of a text."""
     before = np.minimum(rank[found.ids[np.maximum(place - 1, 0)]], INPUTS - 1)
-    return np.where(np.isin(place, found.offsets[:-1]), INPUTS, before)
+    before[opening, 0] = INPUTS
+    return before
 
 
 def _train(batches: Iterator[pa.RecordBatch], ranks: str, model, turn: int, every: int) -> Iterator[pa.RecordBatch]:
@@ -152,10 +153,10 @@ def _train(batches: Iterator[pa.RecordBatch], ranks: str, model, turn: int, ever
         found = _Ids(batch.column("ids"), opens)
         if not len(found.ids):
             continue
-        place, score, _ = _windows(found)
+        place, score, opening = _windows(found)
         mine = scramble(found.ids[place[:, 0]].astype(np.uint64) + place[:, 0].astype(np.uint64)) % every == turn
         place, score = place[mine], score[mine]
-        inputs, classes = _inputs(rank, found, place), np.minimum(rank[found.ids[place]], CLASSES - 1)
+        inputs, classes = _inputs(rank, found, place, opening[mine]), np.minimum(rank[found.ids[place]], CLASSES - 1)
         for a in range(0, len(place), 64):
             grad = gradient(unpack(weights), inputs[a:a + 64], classes[a:a + 64], score[a:a + 64])
             steps += 1
@@ -178,8 +179,8 @@ def _score(batches: Iterator[pa.RecordBatch], ranks: str, model) -> Iterator[pa.
         found = _Ids(batch.column("ids"), opens)
         subword = np.zeros(len(found.ids))
         if len(found.ids):
-            place, score, _ = _windows(found)
-            inputs, classes = _inputs(rank, found, place), np.minimum(rank[found.ids[place]], CLASSES - 1)
+            place, score, opening = _windows(found)
+            inputs, classes = _inputs(rank, found, place, opening), np.minimum(rank[found.ids[place]], CLASSES - 1)
             for a in range(0, len(place), 256):
                 out = forward(p, inputs[a:a + 256])[0]
                 chosen = np.take_along_axis(out, classes[a:a + 256, :, None], -1)[..., 0]
