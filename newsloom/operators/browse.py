@@ -87,5 +87,5 @@ def search_exact(df: DataFrame, label: str | None = None, time: str | None = Non
 
 def search_keyword(df: DataFrame, kw: str, label: str | None = None, time: str | None = None) -> DataFrame:
     """Rows whose title holds ``kw`` as a literal, case-sensitive substring."""
-    hit = F.instr(F.col("title"), F.lit(kw)) > 0 if kw else F.col("title").isNotNull()
+    hit = F.col("title").contains(kw) if kw else F.col("title").isNotNull()
     return search_exact(df, label=label, time=time).where(hit)

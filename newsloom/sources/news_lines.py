@@ -77,7 +77,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 # One CSV field: either a quoted part (doubled quotes inside) followed by any
 # text up to the next comma, or unquoted text that does not start with a quote.
-_QUOTED = '"(?:[^"]|"")*"[^,]*'
+# Possessive, so that a long field needs no backtracking stack and an
+# unterminated quote cannot match by giving characters back.
+_QUOTED = '"(?:[^"]++|"")*+"[^,]*+'
 _PLAIN = '(?!")[^,]*'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 CSV_RECORD = f"^{_FIELD}(?:,{_FIELD})*$"
@@ -87,8 +89,8 @@ CSV_FIELD = f",({_FIELD})"
 
 
 def _unquote(field: Column) -> Column:
-    quoted = F.regexp_extract(field, '^"((?:[^"]|"")*)"', 1)
-    rest = F.regexp_extract(field, '^"(?:[^"]|"")*"(.*)$', 1)
+    quoted = F.regexp_extract(field, '^"((?:[^"]++|"")*+)"', 1)
+    rest = F.regexp_extract(field, '(?s)^"(?:[^"]++|"")*+"(.*)$', 1)
     return F.when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 

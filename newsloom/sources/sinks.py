@@ -35,7 +35,7 @@ def append_news_csv(df: DataFrame, folder: str) -> None:
 def read_news_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a news CSV folder back; NULL and '' both come back as ''."""
     raw = (spark.read.schema(NEWS_CSV_SCHEMA).options(**CSV_OPTIONS)
-           .option("multiLine", "true").option("mode", "FAILFAST").csv(folder))
+           .option("multiLine", "true").option("lineSep", "\n").option("mode", "FAILFAST").csv(folder))
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in NEWS_FIELDS])
 
 
