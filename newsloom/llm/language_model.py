@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections.abc import Iterator
 
@@ -14,16 +15,18 @@ from newsloom.llm.packing import encoder
 from newsloom.llm.spans import Texts, joined_words, scramble, sliced, span_hashes
 from newsloom.llm.stored import stored
 
-#: Words seen more often than one in this many tokens are broadcast; there are no more of them than this.
-FREQUENT = 1_000_000
+#: At most this many of the commonest words are broadcast; all others are joined.
+FREQUENT = 1 << 19
 #: Taken off each frequent word's count and left to words that are spelled out.
 DISCOUNT = 0.8
 WIDTH, WINDOW, OVERLAP, INPUTS, CLASSES = 16, 32, 4, 1024, 64
+#: The ids of a class are told apart by the id before them, reduced to so many remainders.
+BEFORE = 128
 SHAPES = {"embed": (INPUTS + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[65:91] += 32
-_AHEAD = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_BEHIND = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
@@ -48,11 +51,18 @@ class _Ids:
         self.starts = np.flatnonzero(opens[self.ids])
         self.first = np.searchsorted(self.starts, self.offsets)
 
+    def pairs(self, size: int) -> np.ndarray:
+        """The place of every id in a table of remainders of the id before (0 where a text starts) by ids."""
+        before = np.concatenate([[0], self.ids[:-1] % BEFORE])[:len(self.ids)]
+        before[self.offsets[:-1][np.diff(self.offsets) > 0]] = 0
+        return before * size + self.ids
+
     def words(self) -> np.ndarray:
         ends = np.concatenate([self.starts[1:], [len(self.ids)]])[:len(self.starts)]
         return span_hashes(scramble(self.ids.astype(np.uint64) + np.uint64(1)), self.starts, ends).view(np.int64)
 
 
+@functools.lru_cache(1)
 def _openers(ranks: str) -> np.ndarray:
     """Which ids begin with a space, and so begin a word."""
     vocabulary = encoder(ranks)
@@ -60,21 +70,22 @@ def _openers(ranks: str) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
-    """How often each word and each subword stands in a partition."""
+    """How often each word, and each subword after each remainder, stands in a partition."""
     opens = _openers(ranks)
-    subwords, words, counts = np.zeros(len(opens), np.int64), [], []
+    subwords, words, heads, counts = np.zeros(BEFORE * len(opens), np.int64), [], [], []
     for batch in sliced(batches, "ids"):
         found = _Ids(batch.column("ids"), opens)
-        subwords += np.bincount(found.ids, minlength=len(opens))
-        word, n = np.unique(found.words(), return_counts=True)
+        subwords += np.bincount(found.pairs(len(opens)), minlength=len(subwords))
+        word, at, n = np.unique(found.words(), return_index=True, return_counts=True)
         words.append(word)
+        heads.append(found.ids[found.starts[at]])
         counts.append(n)
     if words:
-        word, place = np.unique(np.concatenate(words), return_inverse=True)
+        word, at, place = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
         some = np.flatnonzero(subwords)
-        yield pa.record_batch({"subword": np.zeros(len(word), bool), "item": word,
+        yield pa.record_batch({"subword": np.zeros(len(word), bool), "item": word, "head": np.concatenate(heads)[at],
                                "n": np.bincount(place, np.concatenate(counts), len(word)).astype(np.int64)})
-        yield pa.record_batch({"subword": np.ones(len(some), bool), "item": some, "n": subwords[some]})
+        yield pa.record_batch({"subword": np.ones(len(some), bool), "item": some, "head": some, "n": subwords[some]})
 
 
 def _windows(found: _Ids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,13 +102,6 @@ def _windows(found: _Ids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.minimum(place, len(found.ids) - 1), score, number == 0
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
-
-
 def unpack(weights: np.ndarray) -> dict[str, np.ndarray]:
     """The named matrices of one flat parameter vector (views of it)."""
     out, at = {}, 0
@@ -108,17 +112,32 @@ def unpack(weights: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def forward(p: dict[str, np.ndarray], inputs: np.ndarray):
-    """Class probabilities for every place of every window, each from the ids before it."""
-    x = p["embed"][inputs] + p["place"]
-    q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-    attention = _softmax(q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + _AHEAD)
-    h = x + attention @ v
-    return _softmax(h @ p["out"] + p["bias"]), (x, q, k, v, attention, h)
+    """Class weights for every place of every window, each from the ids before it; divided by their sum, chances."""
+    x = np.take(p["embed"], inputs, 0)
+    x += p["place"]
+    flat = x.reshape(-1, WIDTH)
+    q, k, v = ((flat @ p[name]).reshape(x.shape) for name in ("query", "key", "value"))
+    # The bounds keep every exponent within range.
+    np.clip(q, -4, 4, out=q)
+    np.clip(k, -4, 4, out=k)
+    attention = (q * np.float32(WIDTH ** -0.5)) @ np.ascontiguousarray(k.transpose(0, 2, 1))
+    np.exp(attention, out=attention)
+    attention *= _BEHIND
+    total = (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(*inputs.shape, 1)
+    h = attention @ v
+    h /= total
+    h += x
+    out = h.reshape(-1, WIDTH) @ p["out"]
+    out += p["bias"]
+    np.exp(np.minimum(out, 60, out=out), out=out)
+    return out.reshape(*inputs.shape, CLASSES), (x, q, k, v, attention, total, h)
 
 
 def gradient(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, score: np.ndarray) -> np.ndarray:
     """Gradient of the mean cross-entropy over the scored places, as a flat vector."""
-    out, (x, q, k, v, attention, h) = forward(p, inputs)
+    out, (x, q, k, v, attention, total, h) = forward(p, inputs)
+    out /= out.sum(-1, keepdims=True)
+    attention /= total
     np.put_along_axis(out, classes[..., None], np.take_along_axis(out, classes[..., None], -1) - 1, -1)
     out *= (score / max(1, score.sum()))[..., None].astype(np.float32)
     grad = np.zeros(sum(int(np.prod(s)) for s in SHAPES.values()), np.float32)
@@ -144,9 +163,32 @@ def _inputs(rank: np.ndarray, found: _Ids, place: np.ndarray, opening: np.ndarra
     return before
 
 
+def _told_apart(pairs: np.ndarray, group: np.ndarray, prior: float = 10) -> np.ndarray:
+    """Log chance of every id within its class, after every remainder; ``prior`` counts stand for what all have."""
+    seen = pairs.sum(0) + 0.5
+    inner = (seen / np.bincount(group, seen, CLASSES)[group]).astype(np.float32)
+    of_class = np.stack([np.bincount(group, row, CLASSES) for row in pairs]).astype(np.float32)
+    return np.log((pairs + prior * inner) / (of_class[:, group] + prior)).ravel()
+
+
+def _classes(pairs: np.ndarray, opens: np.ndarray, sweeps: int = 20) -> np.ndarray:
+    """The class of every id: ids that follow the same ids share one.  Half the classes open words."""
+    group, half = np.zeros(len(opens), np.int64), CLASSES // 2
+    for side, first in ((opens, 0), (~opens, half)):
+        ids = np.flatnonzero(side)
+        follows = pairs[:, ids].T
+        own = np.empty(len(ids), np.int64)
+        own[np.argsort(-follows.sum(1), kind="stable")] = np.arange(len(ids)) % half
+        for _ in range(sweeps):
+            centre = np.stack([np.bincount(own, column, half) for column in follows.T], 1) + 0.1
+            own = (follows @ np.log(centre / centre.sum(1, keepdims=True)).T.astype(np.float32)).argmax(1)
+        group[ids] = first + own
+    return group
+
+
 def _train(batches: Iterator[pa.RecordBatch], ranks: str, model, turn: int, every: int) -> Iterator[pa.RecordBatch]:
     """Weights after one pass over a partition's windows of this turn, with the number of windows."""
-    opens, (rank, weights) = _openers(ranks), model.value
+    opens, (rank, group, weights) = _openers(ranks), model.value
     weights = weights.copy()
     mean, square, steps, seen = np.zeros_like(weights), np.zeros_like(weights), 0, 0
     for batch in sliced(batches, "ids"):
@@ -156,7 +198,7 @@ def _train(batches: Iterator[pa.RecordBatch], ranks: str, model, turn: int, ever
         place, score, opening = _windows(found)
         mine = scramble(found.ids[place[:, 0]].astype(np.uint64) + place[:, 0].astype(np.uint64)) % every == turn
         place, score = place[mine], score[mine]
-        inputs, classes = _inputs(rank, found, place, opening[mine]), np.minimum(rank[found.ids[place]], CLASSES - 1)
+        inputs, classes = _inputs(rank, found, place, opening[mine]), group[found.ids[place]]
         for a in range(0, len(place), 64):
             grad = gradient(unpack(weights), inputs[a:a + 64], classes[a:a + 64], score[a:a + 64])
             steps += 1
@@ -169,33 +211,47 @@ def _train(batches: Iterator[pa.RecordBatch], ranks: str, model, turn: int, ever
                                "n": np.full(len(weights), seen)})
 
 
+def _spell(p: dict[str, np.ndarray], rank: np.ndarray, group: np.ndarray, found: _Ids) -> tuple[np.ndarray, np.ndarray]:
+    """Log chances, for every id, of its class and of a word's start at its place, given the ids before it."""
+    chosen, starts = np.zeros((2, len(found.ids)))
+    if not len(found.ids):
+        return chosen, starts
+    place, score, opening = _windows(found)
+    inputs, classes = _inputs(rank, found, place, opening), group[found.ids[place]]
+    sides = np.zeros((CLASSES, 2), np.float32)
+    sides[:, 0], sides[:CLASSES // 2, 1] = 1, 1
+    for a in range(0, len(place), 256):
+        out, mine = forward(p, inputs[a:a + 256])[0], score[a:a + 256]
+        total, start = np.log(out.reshape(-1, CLASSES) @ sides + np.float32(1e-30)).T.reshape(2, *mine.shape)
+        at = place[a:a + 256][mine]
+        one = np.take_along_axis(out, classes[a:a + 256, :, None], -1)[..., 0]
+        chosen[at] = np.log(one[mine] + np.float32(1e-30)) - total[mine]
+        starts[at] = start[mine] - total[mine]
+    return chosen, starts
+
+
 def _score(batches: Iterator[pa.RecordBatch], ranks: str, model) -> Iterator[pa.RecordBatch]:
     """The score of every text, its frequent words' part of the base score, and its other words."""
     opens = _openers(ranks)
-    rank, weights, inner, words, counts, total, smooth = model.value
+    rank, group, weights, inner, words, counts, share, spare, smooth = model.value
     p = unpack(weights)
-    spelling = np.log(1 - np.maximum(counts - DISCOUNT, 0).sum() / max(total, 1))
     for batch in sliced(batches, "ids", 1 << 20):
         found = _Ids(batch.column("ids"), opens)
-        subword = np.zeros(len(found.ids))
-        if len(found.ids):
-            place, score, opening = _windows(found)
-            inputs, classes = _inputs(rank, found, place, opening), np.minimum(rank[found.ids[place]], CLASSES - 1)
-            for a in range(0, len(place), 256):
-                out = forward(p, inputs[a:a + 256])[0]
-                chosen = np.take_along_axis(out, classes[a:a + 256, :, None], -1)[..., 0]
-                subword[place[a:a + 256][score[a:a + 256]]] = np.log10(chosen[score[a:a + 256]] + 1e-12)
-            subword += inner[found.ids]
-        word = found.words()
-        ends = np.concatenate([found.starts[1:], [len(found.ids)]])[:len(word)]
-        total_log = np.concatenate([[0], np.cumsum(subword)])
-        spelled = total_log[ends] - total_log[found.starts]
+        chosen, starts = _spell(p, rank, group, found)
+        word, first = found.words(), found.starts
         at = np.minimum(np.searchsorted(words, word), max(0, len(words) - 1))
         frequent = words[at] == word if len(words) else np.zeros(len(word), bool)
         c = np.where(frequent, counts[at], 0) if len(words) else np.zeros(len(word))
-        # A word is a frequent one by its own count, or is spelled out by the attention model.
-        p_word = np.logaddexp(np.log(np.maximum(c - DISCOUNT, 0) / max(total, 1) + 1e-300),
-                              spelling + spelled * np.log(10))
+        # A word opens with a class of subwords.  Within it, the word is a frequent one by its own count, or is
+        # spelled out until the next word starts.
+        ends = np.concatenate([first[1:], [len(found.ids)]])[:len(word)]
+        spelled = np.concatenate([[0], np.cumsum(np.where(opens[found.ids], 0, chosen) + inner[found.pairs(len(opens))])])
+        last = np.isin(ends, found.offsets)
+        close = np.where(last, 0, np.append(starts, 0)[ends])
+        kind = group[found.ids[first]]
+        p_word = chosen[first] - starts[first] + np.logaddexp(
+            np.log(np.maximum(c - DISCOUNT, 0) * share[kind] + 1e-300),
+            spare[kind] + spelled[ends] - spelled[first] + close)
         add = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[found.first])
         text = np.repeat(np.arange(len(batch)), np.diff(found.first))
         rare = pa.array(word[~frequent])
@@ -212,9 +268,9 @@ def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 32) -
 
     Texts whose crc32 of ``doc_id`` leaves 1 on division by 5 are held out; the model learns from all others.
     Tokens are lower-case words and one end.  ``base_score`` sums log10((c + 0.5) / (N + 0.5 (V + 1))) over
-    them.  ``score`` is the log10 probability under a mixture: a frequent word by its share of the training
-    tokens, any word spelled in subwords by a causal self-attention model.  Windows of 32 ids overlap by 4 and
-    score each id once.
+    them.  ``score`` is the log10 probability under a causal self-attention model: from the ids before a word it
+    tells which class of subwords opens the word; within the class, a frequent word has its share of the training
+    tokens, and any word can be spelled in subwords.  Windows of 32 ids overlap by 4 and score each id once.
 
     Counts cover the whole training part.  The network trains in rounds: every task goes through one in ``every``
     windows of its partition, and the weights are averaged.  Words too rare to broadcast are joined.
@@ -223,45 +279,56 @@ def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 32) -
     """
     spark = docs.sparkSession
     ids = stored(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
-                             F.expr("uuid()").alias("row"))
+                             F.monotonically_increasing_id().alias("row"))
                  .mapInArrow(lambda b: _encode(b, ranks),
-                             "doc_id long, row string, held_out boolean, n_tokens long, ids binary"), "subwords")
+                             "doc_id long, row long, held_out boolean, n_tokens long, ids binary"), "subwords")
     train = ids.where("not held_out")
-    counts = stored(train.select("ids").mapInArrow(lambda b: _count(b, ranks), "subword boolean, item long, n long")
-                    .groupBy("subword", "item").agg(F.sum("n").alias("n")), "token-counts")
+    counts = stored(train.select("ids").mapInArrow(lambda b: _count(b, ranks), "subword boolean, item long, head long, n long")
+                    .groupBy("subword", "item").agg(F.min("head").alias("head"), F.sum("n").alias("n")), "token-counts")
     words = counts.where("not subword")
     texts, distinct, total = train.count(), *words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     total, distinct = total + texts, distinct + (texts > 0)
     smooth = total + 0.5 * (distinct + 1)
-    frequent = words.where(F.col("n") * FREQUENT > total).select("item", "n").toArrow().sort_by("item")
-    items, n = (frequent.column(c).to_numpy() for c in ("item", "n"))
+    # How many words have counts of so many binary digits: one row for each number of digits.
+    least, room = 1 << 62, FREQUENT
+    for digits, found in words.groupBy(F.length(F.bin("n"))).count().orderBy(F.desc("length(bin(n))")).toLocalIterator():
+        room -= found
+        if room < 0:
+            break
+        least = 1 << (digits - 1)
+    frequent = words.where(F.col("n") >= least).select("item", "head", "n").toArrow().sort_by("item")
+    items, heads, n = (frequent.column(c).to_numpy() for c in ("item", "head", "n"))
 
     subwords = counts.where("subword").select("item", "n").toArrow()
     size = encoder(ranks).n_vocab
-    seen = np.full(size, 0.5)
-    seen[subwords.column("item").to_numpy()] += subwords.column("n").to_numpy()
+    pairs = np.zeros(BEFORE * size, np.float32)
+    pairs[subwords.column("item").to_numpy()] = subwords.column("n").to_numpy()
+    pairs = pairs.reshape(BEFORE, size)
+    seen = pairs.sum(0, dtype=float) + 0.5
     rank = np.empty(size, np.int64)
     rank[np.argsort(-seen, kind="stable")] = np.arange(size)
-    group = np.minimum(rank, CLASSES - 1)
-    inner = np.log10(seen / np.bincount(group, seen)[group])
+    group = _classes(pairs, _openers(ranks))
+    within = np.maximum(np.bincount(group, seen, CLASSES), 0.5)
+    inner = _told_apart(pairs, group)
+    spare = np.log(1 - np.bincount(group[heads], n - DISCOUNT, CLASSES) / within)
 
     random = np.random.default_rng(1)
     weights = np.concatenate([random.normal(0, 0.1, int(np.prod(s))) for s in SHAPES.values()]).astype(np.float32)
     for turn in range(rounds):
-        model = spark.sparkContext.broadcast((rank, weights))
+        model = spark.sparkContext.broadcast((rank, group, weights))
         mean = (train.select("ids").mapInArrow(lambda b, m=model, t=turn: _train(b, ranks, m, t, every),
                                                "place long, weight double, n long")
                 .groupBy("place").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).toArrow())
         if mean.num_rows:
             weights = mean.sort_by("place").column("weight").to_numpy().astype(np.float32)
 
-    model = spark.sparkContext.broadcast((rank, weights, inner, items, n, total, smooth))
+    model = spark.sparkContext.broadcast((rank, group, weights, inner, items, n, 1 / within, spare, smooth))
     scored = stored(ids.mapInArrow(lambda b: _score(b, ranks, model),
-                                   "row string, doc_id long, held_out boolean, n_tokens long, frequent long, "
+                                   "row long, doc_id long, held_out boolean, n_tokens long, frequent long, "
                                    "base double, score double, rare array<long>"), "scored-texts")
     # Rare words are added up by row; a word that training texts lack counts as 0.
     rare = (scored.select("row", F.explode("rare").alias("item"))
-            .join(words.where(F.col("n") * FREQUENT <= total).select("item", "n"), "item", "left")
+            .join(words.where(F.col("n") < least).select("item", "n"), "item", "left")
             .groupBy("row").agg(F.count("n").alias("more"),
                                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / smooth)).alias("rest")))
     end = float(np.log10((texts + 0.5) / smooth))

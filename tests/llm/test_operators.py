@@ -202,7 +202,8 @@ def test_attention_gradient():
     score = np.ones((2, 32), bool)
 
     def loss(w):
-        return -np.log(np.take_along_axis(forward(unpack(w), inputs)[0], classes[..., None], -1)).mean()
+        out = forward(unpack(w), inputs)[0]
+        return -np.log(np.take_along_axis(out, classes[..., None], -1)[..., 0] / out.sum(-1)).mean()
 
     grad = gradient(unpack(weights), inputs, classes, score)
     for i in np.argsort(-np.abs(grad))[:200:20]:
