@@ -26,15 +26,16 @@ def _seeded(df: DataFrame, words: str, keep: list[str], place: str) -> DataFrame
     """One row for each seed of every run of eight words: first all of one mask, then all of the next."""
     runs = F.size(words) - SPAN + 1
     # Hashes of neighbouring words are made once and shared by the masks.
-    pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2),
+    pairs = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 2, F.lit(0))),
                         lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1)))
 
     def seed(mask: tuple[int, ...]):
         return lambda i: F.xxhash64(*(F.get("pairs", i + k) for k in mask))
 
     seeds = F.concat(*(F.transform(F.sequence(F.lit(0), runs - 1), seed(mask)) for mask in MASKS))
-    return (df.where(F.size(words) >= SPAN).select(*keep, words, pairs.alias("pairs"))
-            .select(*keep, words, F.posexplode(seeds).alias("pos", "seed"))
+    # Texts without a run give a null seed: for a filter on them, Spark would make words and seeds once more.
+    return (df.select(*keep, words, pairs.alias("pairs"))
+            .select(*keep, words, F.posexplode_outer(F.when(runs > 0, seeds)).alias("pos", "seed"))
             .select(*keep, words, (F.col("pos") % runs).alias(place), "seed"))
 
 
