@@ -54,7 +54,9 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos")
     the partition.  Only one row per partition is aggregated for the offsets.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    sorted_rows = df.orderBy(*order).checkpoint(eager=True)
+    # Rows that look alike are told apart by what else they hold, so that a frequent one is split over partitions.
+    rest = [F.col(name) for name in ("crawl_id", "page_no", "item_no") if name in df.columns]
+    sorted_rows = df.orderBy(*order, *rest).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     tagged = sorted_rows.withColumn("_rid", mid)
     tagged = tagged.withColumn("_part", F.shiftright("_rid", _PART_SHIFT))

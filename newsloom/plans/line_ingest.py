@@ -10,7 +10,7 @@ from ..tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "news_lines")
+    return news_lines.read_lines(spark, f"{data_dir.rstrip('/')}/news_lines.parquet")
 
 
 def news_scan(spark: SparkSession, data_dir: str) -> DataFrame:

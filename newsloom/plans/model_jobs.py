@@ -117,7 +117,8 @@ SELECT doc_id, list_filter(toks, lambda x: NOT list_contains(q.sl, x)) AS words
 
 def model_dir_for(spark: SparkSession, data_dir: str, name: str = "category_classifier") -> str:
     """Where a model trained on ``data_dir`` is saved under the shared work folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(where.encode()).hexdigest()[:12]
     return work_path(spark, "models", f"{name}-{key}")
 
 
@@ -130,12 +131,15 @@ def train_category_model(spark: SparkSession, data_dir: str, model_dir: str | No
 
 
 def saved_category_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> PipelineModel:
-    """Load the saved category model, training and saving it first if absent."""
+    """Load the saved category model, training and saving it first if its folder does not exist.
+
+    A folder that holds no readable model raises and is left as it is.
+    """
     path = model_dir or model_dir_for(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return train_category_model(spark, data_dir, path)[0]
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        train_category_model(spark, data_dir, path)
+    return PipelineModel.load(path)
 
 
 def category_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -155,11 +159,15 @@ def tree_summary(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     their bucket with Spark.  ``importance`` is the bucket's share of the
     tree's total gain weighted by the rows reaching each split (Spark's
     feature importance for one tree).  One row per bucket used in a split,
-    ranked by importance, with the tree's depth and node count alongside.
+    ranked by importance, with the tree's depth and node count alongside.  A
+    tree of a single leaf gives one row without a bucket.
     """
     path = model_dir or model_dir_for(spark, data_dir)
     model = saved_category_model(spark, data_dir, path)
     tree = classify.tree_stage(model)
+    if not tree.depth:  # one leaf: no bucket to report
+        return spark.createDataFrame([(None, None, None, None, 0, 1)],
+                                     "rank int, bucket int, splits bigint, importance double, depth int, num_nodes int")
     nodes = spark.read.parquet(f"{path}/stages/*_DecisionTreeClassifier_*/data")
     splits = nodes.where(F.col("leftChild") >= 0).select(
         F.col("split.featureIndex").alias("bucket"), (F.col("gain") * F.col("rawCount")).alias("weighted"))
@@ -235,15 +243,17 @@ def vector_classifier(spark: SparkSession, data_dir: str, num_features: int = 10
 
 
 def cluster_titles(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42,
-                   num_features: int = CLUSTER_FEATURES) -> DataFrame:
+                   num_features: int = CLUSTER_FEATURES, max_iter: int = 1000) -> DataFrame:
     """k-means topic clusters over unit-length TF-IDF vectors, run to a fixed point."""
     ensure_checkpoint_dir(spark)
     corpus = _corpus(spark, data_dir)
     stages = features.text_stages(num_features) + [Normalizer(inputCol="tfidf", outputCol="unit", p=2.0)]
     vectors = Pipeline(stages=stages).fit(corpus).transform(corpus).select("doc_id", "unit").persist()
     try:
-        # tol=0 keeps iterating until no centre moves, i.e. the assignment is stable.
-        km = KMeans(featuresCol="unit", k=k, seed=seed, maxIter=1000, tol=0.0).fit(vectors)
+        # Iterates until no centre moves by more than the noise of summing in another order.
+        km = KMeans(featuresCol="unit", k=k, seed=seed, maxIter=max_iter, tol=1e-10).fit(vectors)
+        if km.summary.numIter >= max_iter:
+            raise RuntimeError(f"title clusters still move after {max_iter} iterations")
         out = km.transform(vectors).select("doc_id", F.col("prediction").cast("int").alias("cluster_id"))
         # The result is cut from the cached vectors before they are released.
         return out.checkpoint(eager=True)

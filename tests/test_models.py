@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -171,3 +172,13 @@ def test_kmeans_partition_is_converged(spark):
     dist = np.sqrt(((x[:, None, :] - cm[None, :, :]) ** 2).sum(axis=2))
     own = dist[np.arange(len(ids)), [keys.index(c) for c in lab]]
     assert np.all(own <= dist.min(axis=1) + 1e-9)
+
+
+def test_damaged_model_raises_and_stays(spark, scratch_dir):
+    folder = os.path.join(str(scratch_dir), "damaged")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "notes"), "w") as out:
+        out.write("kept")
+    with pytest.raises(Exception):
+        mj.saved_category_model(spark, data_dir("sf0.01"), folder)
+    assert os.listdir(folder) == ["notes"]
