@@ -6,9 +6,9 @@ Per micro-batch:
    ``yyyy-MM-dd HH:mm`` and empty urls go to the quarantine folder.
 2. Lateness is decided per drop (the files sharing one ``landed_at``): a
    drop's watermark is the greatest event time of all earlier drops minus
-   the allowed delay.  Earlier drops of the same micro-batch count too, and
-   the maximum of earlier batches is read from the progress folder, so the
-   stored table does not depend on how many drops one trigger picked up -
+   the allowed delay.  Earlier drops of the same micro-batch count too, and those of
+   earlier batches are read from the progress folder, so the stored table
+   does not depend on how many drops or files one trigger picked up -
    after a restart, a catch-up batch drops exactly the rows an
    uninterrupted run would have dropped.
 3. Of the remaining rows each url keeps its first line by (landed_at,
@@ -42,6 +42,7 @@ NEWS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 PROGRESS_SCHEMA = T.StructType([
+    T.StructField("landed_at", T.TimestampType()),
     T.StructField("max_event", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
 ])
@@ -79,14 +80,15 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, news_dir: str
         F.when(F.col("url") == "", F.lit("empty url")).otherwise(F.lit("bad time")).alias("reason"))
     rejected.unionByName(bad_fields).write.mode("overwrite").parquet(batch_path(quarantine_dir, batch_id))
 
-    # Watermark per drop: running maximum of earlier drops (this batch and before).
-    carried = earlier_batches(spark, progress_dir, batch_id, PROGRESS_SCHEMA).agg(
-        F.max("max_event")).scalar()
-    per_drop = valid.groupBy("landed_at").agg(F.max("event").alias("drop_max"))
+    # Watermark per drop: running maximum of earlier drops (this batch and before).  A drop whose files came in
+    # several batches is still one drop: its own times never count.
+    per_drop = valid.groupBy("landed_at").agg(F.max("event").alias("max_event"))
+    known = earlier_batches(spark, progress_dir, batch_id, PROGRESS_SCHEMA).select("landed_at", "max_event")
     before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_drop.select(
-        "landed_at",
-        (F.greatest(F.max("drop_max").over(before), carried) - F.expr(f"INTERVAL {delay}")).alias("mark"))
+    marks = (per_drop.withColumn("mine", F.lit(True)).unionByName(known.withColumn("mine", F.lit(False)))
+             .groupBy("landed_at").agg(F.max("max_event").alias("drop_max"), F.max("mine").alias("mine"))
+             .select("landed_at", "mine", (F.max("drop_max").over(before) - F.expr(f"INTERVAL {delay}")).alias("mark"))
+             .where("mine").drop("mine"))
     # One row per drop of this batch: bounded by the files a trigger may take.
     on_time = valid.join(F.broadcast(marks), "landed_at").where(
         F.col("mark").isNull() | (F.col("event") >= F.col("mark")))
@@ -102,8 +104,7 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, news_dir: str
     finally:
         first.unpersist()
 
-    valid.agg(F.max("event").alias("max_event")).write.mode("overwrite").parquet(
-        batch_path(progress_dir, batch_id))
+    per_drop.write.mode("overwrite").parquet(batch_path(progress_dir, batch_id))
 
 
 def read(spark: SparkSession, out_dir: str) -> DataFrame:
