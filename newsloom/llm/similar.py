@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.components import components
@@ -14,6 +14,8 @@ from newsloom.llm.spans import Texts, scramble, sliced, span_hashes
 from newsloom.llm.stored import stored
 
 LAST = (1 << 63) - 1
+#: So many times 64 parities stand for a set of shingles when two sets are first compared.
+PARITIES = 8
 
 
 def choose_bands(similarity: float, recall: float, rows: int = 6) -> int:
@@ -74,6 +76,12 @@ def _verify(batches: Iterator[pa.RecordBatch], size: int, similarity: float) ->
         yield batch.select(["a", "b"]).filter(pa.array(shared >= similarity * total))
 
 
+def _parities(part: int) -> Column:
+    """For 64 groups of shingle hashes, whether a set has an odd number of them."""
+    return F.expr(f"bit_xor(if((shingle & {PARITIES - 1}) = {part}, "
+                  "shiftleft(1L, cast((shiftright(shingle, 3) & 63) as int)), 0L))")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("key"),
                        F.xxhash64("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
@@ -124,19 +132,25 @@ def _classes(texts: DataFrame, similarity: float, size: int, recall: float) -> D
                       .mapInArrow(lambda b: _sets(b, size), "mark long, shingle long").distinct(), "shingles")
     common = stored(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "common-shingles")
     rarest = (shingles.join(common, "shingle").groupBy("mark")
-              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked")))
+              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"),
+                   F.array(*map(_parities, range(PARITIES))).alias("bits")))
     missing = F.col("node.size") - F.ceil(similarity * F.col("node.size") - 1e-9) + 1
     own = F.col("node.size") - F.size("ranked")
     keys = stored(open_nodes.join(rarest, F.col("node.mark") == F.col("mark")).where(missing > own)
-                  .select("node", "root", "apart", own.alias("own"),
+                  .select("node", "root", "apart", "bits", own.alias("own"),
                           F.posexplode(F.slice("ranked.shingle", F.lit(1), (missing - own).cast("int")))
                           .alias("place", "shingle"))
-                  .select("node", "root", "apart", "shingle", (F.col("node.size") - F.col("own") - F.col("place"))
+                  .select("node", "root", "apart", "bits", "own", "shingle", (F.col("node.size") - F.col("own") - F.col("place"))
                           .alias("rest")), "rarest-shingles")
     # Sets whose first common shingle is this one have no more in common than what follows it in either.
-    enough = (F.least("x_rest", "rest") * (1 + similarity) >= similarity * (F.col("x.size") + F.col("node.size")) - 1e-6)
+    both = F.col("x.size") + F.col("node.size")
+    enough = F.least("x_rest", "rest") * (1 + similarity) >= similarity * both - 1e-6
+    # Each parity that differs stands for a shingle at least that only one of the two sets has.
+    differ = sum(F.bit_count(F.col("x_bits")[i].bitwiseXOR(F.col("bits")[i])) for i in range(PARITIES))
+    enough &= (F.col("x_own") + F.col("own") + differ) * (1 + similarity) <= (1 - similarity) * both + 1e-6
     more = verified(keys.where("apart").select("shingle", F.col("node").alias("x"), F.col("root").alias("x_root"),
-                                               F.col("rest").alias("x_rest"))
+                                               F.col("rest").alias("x_rest"), F.col("own").alias("x_own"),
+                                               F.col("bits").alias("x_bits"))
                     .join(keys, "shingle").where("x_root != root").where(enough)
                     .select("x", F.col("node").alias("y")))
     if not more.isEmpty():

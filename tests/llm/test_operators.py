@@ -126,6 +126,27 @@ def test_near_duplicates(docs):
     assert {r.doc_id for r in kept.collect()} == set(got) - {2, 3}
 
 
+def test_near_duplicates_around_the_threshold(spark):
+    """Copies of one text, each with a few other words, so that many pairs are just over or just under 0.8."""
+    random = np.random.default_rng(5)
+    base, rows = made(9, 150).split(), []
+    for i in range(80):
+        text = list(base)
+        for at in random.integers(0, 150, random.integers(1, 5)):
+            text[at] = f"x{random.integers(0, 10**6)}"
+        rows.append((i, " ".join(text)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for _, t in rows]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 1 < len(set(root)) < len(rows)
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(root))
+
+
 def test_quality_counts(docs, texts):
     got = {r.doc_id: r for r in score_quality(docs).collect()}
     for i, t in texts.items():
