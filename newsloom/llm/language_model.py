@@ -112,25 +112,28 @@ def unpack(weights: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def forward(p: dict[str, np.ndarray], inputs: np.ndarray):
-    """Class weights for every place of every window, each from the ids before it; divided by their sum, chances."""
+    """Class weights for every place of every window, each from the ids before it; divided by their sum, chances.
+
+    Products are taken window by window: those of a whole batch would wake the threads of the linear-algebra
+    library, which then burn the cores that other tasks need.
+    """
     x = np.take(p["embed"], inputs, 0)
     x += p["place"]
-    flat = x.reshape(-1, WIDTH)
-    q, k, v = ((flat @ p[name]).reshape(x.shape) for name in ("query", "key", "value"))
+    q, k, v = (x @ p[name] for name in ("query", "key", "value"))
     # The bounds keep every exponent within range.
     np.clip(q, -4, 4, out=q)
     np.clip(k, -4, 4, out=k)
     attention = (q * np.float32(WIDTH ** -0.5)) @ np.ascontiguousarray(k.transpose(0, 2, 1))
     np.exp(attention, out=attention)
     attention *= _BEHIND
-    total = (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(*inputs.shape, 1)
+    total = attention @ np.ones((WINDOW, 1), np.float32)
     h = attention @ v
     h /= total
     h += x
-    out = h.reshape(-1, WIDTH) @ p["out"]
+    out = h @ p["out"]
     out += p["bias"]
     np.exp(np.minimum(out, 60, out=out), out=out)
-    return out.reshape(*inputs.shape, CLASSES), (x, q, k, v, attention, total, h)
+    return out, (x, q, k, v, attention, total, h)
 
 
 def gradient(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, score: np.ndarray) -> np.ndarray:
@@ -142,15 +145,15 @@ def gradient(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray,
     out *= (score / max(1, score.sum()))[..., None].astype(np.float32)
     grad = np.zeros(sum(int(np.prod(s)) for s in SHAPES.values()), np.float32)
     g = unpack(grad)
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    g["out"][:], g["bias"][:] = flat(h).T @ flat(out), flat(out).sum(0)
+    product = lambda a, b: (a.transpose(0, 2, 1) @ b).sum(0)
+    g["out"][:], g["bias"][:] = product(h, out), out.sum((0, 1))
     dh = out @ p["out"].T
     dv, da = attention.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
     ds = attention * (da - (da * attention).sum(-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
     dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
     dx = dh + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
     for name, d in (("query", dq), ("key", dk), ("value", dv)):
-        g[name][:] = flat(x).T @ flat(d)
+        g[name][:] = product(x, d)
     g["place"][:] = dx.sum(0)
     np.add.at(g["embed"], inputs, dx)
     return grad
@@ -222,7 +225,7 @@ def _spell(p: dict[str, np.ndarray], rank: np.ndarray, group: np.ndarray, found:
     sides[:, 0], sides[:CLASSES // 2, 1] = 1, 1
     for a in range(0, len(place), 256):
         out, mine = forward(p, inputs[a:a + 256])[0], score[a:a + 256]
-        total, start = np.log(out.reshape(-1, CLASSES) @ sides + np.float32(1e-30)).T.reshape(2, *mine.shape)
+        total, start = np.moveaxis(np.log(out @ sides + np.float32(1e-30)), -1, 0)
         at = place[a:a + 256][mine]
         one = np.take_along_axis(out, classes[a:a + 256, :, None], -1)[..., 0]
         chosen[at] = np.log(one[mine] + np.float32(1e-30)) - total[mine]
