@@ -47,10 +47,36 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return gram[place], text
 
 
+def _repeated(texts: Texts, words: np.ndarray) -> np.ndarray:
+    """The number of words of each text that lie in an 8-word window it has more than once."""
+    at = texts.windows(8)
+    owner = np.searchsorted(texts.first, at, "right") - 1
+    window = span_hashes(words, at, at + 8) ^ scramble(owner.astype(np.uint64))
+    order = np.sort(window)
+    twice = order[1:][order[1:] == order[:-1]]
+    again = at[np.isin(window, twice)] if len(twice) else at[:0]
+    return texts.word_total(covered(len(words), again, 8))
+
+
+def _word_chars(texts: Texts) -> np.ndarray:
+    return texts.total(texts.solid & ((texts.bytes & 0xC0) != 0x80))
+
+
+def _base_failed(n_words, n_repeat_words):
+    return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
+
+
+def _exemplary(texts: Texts) -> np.ndarray:
+    """Which texts a model may learn from: those that pass the base rules, with under 1 % symbols."""
+    good = ~_base_failed(np.diff(texts.first), _repeated(texts, texts.hashes()))
+    return good & (100 * texts.total(_SYMBOL[texts.bytes]) < _word_chars(texts))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of four letters of a whole partition, added up for each language."""
+    """Runs of four letters of a partition's exemplary texts, added up for each language."""
     found: dict[str, np.ndarray] = {}
     for batch in sliced(batches):
+        batch = batch.filter(pa.array(_exemplary(Texts(batch.column("text")))))
         gram, text = _grams(Texts(batch.column("text")))
         languages = batch.column("language").dictionary_encode()
         code = languages.indices.to_numpy()[text]
@@ -89,8 +115,6 @@ def _loaded(models):
 
 def _features(batch: pa.RecordBatch, models: list[np.ndarray]) -> dict:
     texts = Texts(batch.column("text"))
-    words = texts.hashes()
-    char = texts.solid & ((texts.bytes & 0xC0) != 0x80)
 
     text, _, start, end = texts.lines()
     full = np.searchsorted(texts.starts, start) < np.searchsorted(texts.starts, end)
@@ -98,13 +122,6 @@ def _features(batch: pa.RecordBatch, models: list[np.ndarray]) -> dict:
     line = span_hashes(texts.bytes, start, end) ^ scramble(text.astype(np.uint64))
     _, kept = np.unique(line, return_index=True)
 
-    at = texts.windows(8)
-    owner = np.searchsorted(texts.first, at, "right") - 1
-    window = span_hashes(words, at, at + 8) ^ scramble(owner.astype(np.uint64))
-    order = np.sort(window)
-    twice = order[1:][order[1:] == order[:-1]]
-    again = at[np.isin(window, twice)] if len(twice) else at[:0]
-
     gram, owner = _grams(texts)
     surprise = np.zeros(len(texts))
     if len(gram):
@@ -113,22 +130,19 @@ def _features(batch: pa.RecordBatch, models: list[np.ndarray]) -> dict:
         best = np.max([np.add.reduceat(p[gram], heads, dtype=np.float64) for p in models], axis=0)
         surprise = np.bincount(owner[heads], -best, len(texts)) / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
     return {
-        "n_words": np.diff(texts.first), "word_chars": texts.total(char), "n_symbols": texts.total(_SYMBOL[texts.bytes]),
+        "n_words": np.diff(texts.first), "word_chars": _word_chars(texts), "n_symbols": texts.total(_SYMBOL[texts.bytes]),
         "n_dup_lines": np.bincount(text, minlength=len(texts)) - np.bincount(text[kept], minlength=len(texts)),
-        "n_repeat_words": texts.word_total(covered(len(words), again, 8)),
+        "n_repeat_words": _repeated(texts, texts.hashes()),
         "surprise": surprise}
 
 
-def _base_failed(n_words, n_repeat_words):
-    return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
-
-
 class QualityRules:
     """Rules fitted to a collection of documents (columns ``text`` and ``lang``).
 
     A document fails the base rules with fewer than 20 words, or with over 30 % of its words in repeated
     8-word windows.  The rest is held against the perplexity of a four-letter model of its language with
-    modified Kneser-Ney smoothing, counted over all documents.  Each passage of 256 letters takes the language
+    modified Kneser-Ney smoothing.  The models count only documents that pass the base rules and have under 1 % symbols,
+    so that junk does not make itself look normal; every document is judged.  Each passage of 256 letters takes the language
     that fits it best, so a good text in two languages is no surprise.  The accepted band reaches ``width`` times the
     quartile distance beyond the quartiles of the language's own documents, on a log scale.
 
@@ -145,7 +159,8 @@ class QualityRules:
         counts = (docs.select("text", self.language.alias("language"))
                   .mapInArrow(_count, "language string, gram int, n long")
                   .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow())
-        models = {}
+        # Where no document is fit to learn from, all letters are equally likely.
+        models = {} if counts.num_rows else {"": (np.zeros(0, int), np.zeros(0, int))}
         for name in counts.column("language").unique().to_pylist():
             mine = counts.filter(pa.compute.equal(counts.column("language"), name)).sort_by("gram")
             models[name] = mine.column("gram").to_numpy(), mine.column("n").to_numpy()

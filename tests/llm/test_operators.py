@@ -159,6 +159,21 @@ def test_quality_counts(docs, texts):
     assert {r.doc_id for r in keep_good_documents(docs).collect()} == {i for i in got if got[i].kept}
 
 
+def test_symbol_junk_does_not_look_normal(spark):
+    """Made-up texts, a fifth of them corrupted on purpose by symbols after every word."""
+    random = np.random.default_rng(3)
+    known = ["".join(random.choice(list("aeiounrstlkm"), random.integers(2, 9))) for _ in range(300)]
+    rows = []
+    for i in range(100):
+        junk = str(random.choice(["%%%", "&&&", "###"])) if i % 5 == 0 else ""
+        rows.append((i, " ".join(w + junk for w in random.choice(known, 150)), "en"))
+    schema = "doc_id long, text string, lang string"
+    got = {r.doc_id: r for r in score_quality(spark.createDataFrame(rows, schema)).collect()}
+    clean = score_quality(spark.createDataFrame([r for r in rows if r[0] % 5], schema)).collect()
+    assert {r.doc_id: r.perplexity for r in clean} == {i: got[i].perplexity for i in got if i % 5}
+    assert not any(got[i].kept for i in got if i % 5 == 0)
+
+
 def test_leaks(spark, docs):
     items = spark.createDataFrame([(1, made(2, 40)), (2, None), (3, "too short")], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()] == [(13, 1)]
