@@ -26,21 +26,23 @@ def _lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
     """Hashes of each line and of its halves.
 
     Lines one word apart agree in a first or last half of the shorter one, so a line that shares no half with
-    another line has no near copy.
+    another line has no near copy.  Lines of fewer than ``min_words`` words have no halves: they are compared whole.
     """
     for batch in sliced(batches):
         texts = Texts(batch.column("text"))
         text, number, a, b = _line_words(texts)
-        long = b - a >= min_words
-        text, number, a, b = text[long], number[long], a[long], b[long]
+        full = b > a
+        text, number, a, b = text[full], number[full], a[full], b[full]
         words = texts.hashes()
-        halves = []
+        line = span_hashes(words, a, b).view(np.int64)
+        long = b - a >= min_words
+        cut = np.concatenate([[0], np.cumsum(4 * long)]).astype(np.int32)
+        a, b, halves = a[long], b[long], []
         for n in ((b - a) // 2, (b - a - 1) // 2):
             halves += [span_hashes(words, a, a + n), span_hashes(words, b - n, b) ^ _SUFFIX]
         halves = np.stack(halves, 1).view(np.int64)
         yield pa.record_batch({
-            "line": span_hashes(words, a, b).view(np.int64),
-            "halves": pa.ListArray.from_arrays(np.arange(len(a) + 1, dtype=np.int32) * 4, halves.ravel()),
+            "line": line, "halves": pa.ListArray.from_arrays(cut, halves.ravel()),
             "key": batch.column("key").take(pa.array(text)), "mark": batch.column("mark").take(pa.array(text)),
             "number": number.astype(np.int32)})
 
@@ -78,7 +80,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, count: str | None
 
     A line goes if an earlier line has the same words, or the same but for one word substituted, inserted or
     deleted.  Earlier means a smaller (``doc_id``, line number); lines are compared as given, whether or not
-    the earlier one goes itself.  Lines of fewer than ``min_words`` words stay: one word is too much of them.
+    the earlier one goes itself.  Lines of fewer than ``min_words`` words go only if an earlier line has the same
+    words: one word is too much of them.  Lines without a word stay.
 
     Returns the given columns and rows with ``text`` cut; ``count`` names an extra column for the number of
     lines taken out.  A null text stays null, and a text whose lines all went is empty.  A null ``doc_id``

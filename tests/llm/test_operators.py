@@ -89,6 +89,14 @@ def test_repeated_lines(docs, texts):
     assert got[10].text == "x" and got[11].text == "" and got[1].gone == 0
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    rows = [(1, "Read more\nx\n\none two three four"), (2, "Read  more\nRead less\n\nx\none two three"), (3, "x")]
+    got = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                      count="gone").collect()}
+    assert [got[i].text for i in (1, 2, 3)] == [rows[0][1], "Read less\n\none two three", ""]
+    assert [got[i].gone for i in (1, 2, 3)] == [0, 2, 1]
+
+
 def test_packing_round_trip(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
