@@ -12,7 +12,7 @@ LAST = (1 << 63) - 1
 #: between them, so a substituted word there is no matter.
 MASKS = ((0, 3, 6), (0, 2, 6))
 SPAN = 8
-#: More seeds than this (some 250 bytes each in memory) are joined by a shuffle instead of a broadcast.
+#: More seeds than this (some 350 bytes each in memory) are joined by a shuffle instead of a broadcast.
 BROADCAST_SEEDS = 200_000
 
 
@@ -42,12 +42,14 @@ def _seeded(df: DataFrame, words: str, keep: list[str], place: str) -> DataFrame
 def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, same: float) -> DataFrame:
     """``key``, ``mark``, ``item_id`` and the most equal words of a window, for every leak."""
     items = benchmark.select("item_id", _words("text").alias("item"))
-    # The window round a seed, moved so that it lies within the item.
-    size = F.least(F.lit(window), F.size("item"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - (window - SPAN) // 2, F.size("item") - size))
+    # The passage is what all windows that hold the seed cover together.
+    reach = max(window, SPAN)
+    start = F.greatest(F.lit(0), F.col("at") + SPAN - reach)
     seeds = stored(_seeded(items, "item", ["item_id"], "at")
                    .select("item_id", "seed", (start - F.col("at")).alias("shift"),
-                           F.slice("item", start + 1, size).alias("passage")).distinct(), "benchmark-seeds")
+                           F.least(F.lit(window), F.size("item")).alias("size"),
+                           F.slice("item", start + 1, F.col("at") + reach - start).alias("passage")).distinct(),
+                   "benchmark-seeds")
     texts = docs.select(F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("key"), F.xxhash64("text").alias("mark"),
                         _words("text").alias("words"))
     runs = _seeded(texts, "words", ["key", "mark"], "place")
@@ -56,10 +58,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, same: float) -> D
     else:
         found = runs.drop("words").join(seeds, "seed").drop("seed")
         hits = found.join(texts, ["key", "mark"])
-    begin, size = F.col("place") + F.col("shift"), F.size("passage")
-    hits = hits.where((begin >= 0) & (begin + size <= F.size("words")))
-    equal = F.zip_with("passage", F.slice("words", begin + 1, size), lambda a, b: a == b)
-    return (hits.select("key", "mark", "item_id", size.alias("size"), F.size(F.filter(equal, lambda x: x)).alias("n_same"))
+    # The window slides over the places that lie within both the passage and the document.
+    begin, size = F.col("place") + F.col("shift"), F.col("size")
+    low = F.greatest(F.lit(0), -begin)
+    high = F.least(F.size("passage"), F.size("words") - begin) - size
+
+    def n_equal(at: Column, length: Column) -> Column:
+        equal = F.zip_with(F.slice("passage", at + 1, length), F.slice("words", begin + at + 1, length), lambda a, b: a == b)
+        return F.size(F.filter(equal, lambda x: x))
+
+    # Where all these places together have too few equal words, no window has enough.
+    hits = hits.where((low <= high) & (n_equal(low, high - low + size) >= same * size))
+    best = F.array_max(F.transform(F.sequence(low, high), lambda at: n_equal(at, size)))
+    return (hits.select("key", "mark", "item_id", "size", best.alias("n_same"))
             .where(F.col("n_same") >= same * F.col("size"))
             .groupBy("key", "mark", "item_id").agg(F.max("n_same").alias("n_same")))
 
@@ -69,7 +80,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 20, same:
 
     A leak is a run of ``window`` words (or the whole item, if shorter) of which the share ``same`` stands in the
     same places in the document; case and white space don't count.  Spaced seeds find where to look: two masks of
-    six words within eight, so that substituted words hide a passage only if every seed meets one.  Items of
+    six words within eight, so that substituted words hide a passage only if every seed meets one: never with up to
+    three in 20 words.  The window then slides over all places that hold the seed.  Items of
     fewer than eight words have no seed and are never found.
 
     Null texts have no words.  Repeated rows give one leak.  Other columns are ignored.

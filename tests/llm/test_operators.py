@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
@@ -188,6 +189,18 @@ def test_leaks(spark, docs):
     assert without_leaks(docs, items).count() == docs.count() - 1
 
 
+def test_leaks_with_any_three_words_substituted(spark):
+    item, rows = [f"w{i}" for i in range(60)], []
+    for places in itertools.combinations(range(20), 3):
+        text = item[20:40]
+        for at in places:
+            text[at] = "other"
+        rows += [(len(rows), " ".join(text)), (len(rows) + 1, " ".join(["before"] * 9 + text + ["behind"] * 9))]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {r.doc_id: r.n_same for r in got} == {i: 17 for i, _ in rows}
+
+
 def test_licenses(spark):
     rows = [(1, "Some text. Licensed under the Apache License, Version 2.0."), (2, "the license of the text"),
             (3, None), (4, "This work is now licensed under the GNU General Public License, version 3.")]
