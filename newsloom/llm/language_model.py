@@ -17,7 +17,7 @@ from newsloom.llm.stored import stored
 
 #: At most this many of the commonest words are broadcast; all others are joined.
 FREQUENT = 1 << 19
-#: Taken off each frequent word's count and left to words that are spelled out.
+#: Taken off each known word's count and left to words that are spelled out.
 DISCOUNT = 0.8
 WIDTH, WINDOW, OVERLAP, INPUTS, CLASSES = 16, 32, 4, 1024, 64
 #: The ids of a class are told apart by the id before them, reduced to so many remainders.
@@ -234,7 +234,7 @@ def _spell(p: dict[str, np.ndarray], rank: np.ndarray, group: np.ndarray, found:
 
 
 def _score(batches: Iterator[pa.RecordBatch], ranks: str, model) -> Iterator[pa.RecordBatch]:
-    """The score of every text, its frequent words' part of the base score, and its other words."""
+    """The frequent words' part of both scores of every text, and what its other words need to add theirs."""
     opens = _openers(ranks)
     rank, group, weights, inner, words, counts, share, spare, smooth = model.value
     p = unpack(weights)
@@ -245,19 +245,20 @@ def _score(batches: Iterator[pa.RecordBatch], ranks: str, model) -> Iterator[pa.
         at = np.minimum(np.searchsorted(words, word), max(0, len(words) - 1))
         frequent = words[at] == word if len(words) else np.zeros(len(word), bool)
         c = np.where(frequent, counts[at], 0) if len(words) else np.zeros(len(word))
-        # A word opens with a class of subwords.  Within it, the word is a frequent one by its own count, or is
+        # A word opens with a class of subwords.  Within it, the word is a known one by its own count, or is
         # spelled out until the next word starts.
         ends = np.concatenate([first[1:], [len(found.ids)]])[:len(word)]
         spelled = np.concatenate([[0], np.cumsum(np.where(opens[found.ids], 0, chosen) + inner[found.pairs(len(opens))])])
         last = np.isin(ends, found.offsets)
         close = np.where(last, 0, np.append(starts, 0)[ends])
         kind = group[found.ids[first]]
-        p_word = chosen[first] - starts[first] + np.logaddexp(
-            np.log(np.maximum(c - DISCOUNT, 0) * share[kind] + 1e-300),
-            spare[kind] + spelled[ends] - spelled[first] + close)
+        spelled = spare[kind] + spelled[ends] - spelled[first] + close
+        p_word = chosen[first] - starts[first] + np.where(
+            frequent, np.logaddexp(np.log(np.maximum(c - DISCOUNT, 0) * share[kind] + 1e-300), spelled), 0)
         add = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[found.first])
         text = np.repeat(np.arange(len(batch)), np.diff(found.first))
-        rare = pa.array(word[~frequent])
+        rare = pa.StructArray.from_arrays([word[~frequent], share[kind][~frequent], spelled[~frequent]],
+                                          ["item", "share", "spelled"])
         cut = np.concatenate([[0], np.cumsum(np.bincount(text[~frequent], minlength=len(batch)))]).astype(np.int32)
         yield pa.record_batch({
             "row": batch.column("row"), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
@@ -272,7 +273,7 @@ def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 32) -
     Texts whose crc32 of ``doc_id`` leaves 1 on division by 5 are held out; the model learns from all others.
     Tokens are lower-case words and one end.  ``base_score`` sums log10((c + 0.5) / (N + 0.5 (V + 1))) over
     them.  ``score`` is the log10 probability under a causal self-attention model: from the ids before a word it
-    tells which class of subwords opens the word; within the class, a frequent word has its share of the training
+    tells which class of subwords opens the word; within the class, a known word has its share of the training
     tokens, and any word can be spelled in subwords.  Windows of 32 ids overlap by 4 and score each id once.
 
     Counts cover the whole training part.  The network trains in rounds: every task goes through one in ``every``
@@ -299,8 +300,8 @@ def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 32) -
         if room < 0:
             break
         least = 1 << (digits - 1)
-    frequent = words.where(F.col("n") >= least).select("item", "head", "n").toArrow().sort_by("item")
-    items, heads, n = (frequent.column(c).to_numpy() for c in ("item", "head", "n"))
+    frequent = words.where(F.col("n") >= least).select("item", "n").toArrow().sort_by("item")
+    items, n = (frequent.column(c).to_numpy() for c in ("item", "n"))
 
     subwords = counts.where("subword").select("item", "n").toArrow()
     size = encoder(ranks).n_vocab
@@ -313,7 +314,8 @@ def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 32) -
     group = _classes(pairs, _openers(ranks))
     within = np.maximum(np.bincount(group, seen, CLASSES), 0.5)
     inner = _told_apart(pairs, group)
-    spare = np.log(1 - np.bincount(group[heads], n - DISCOUNT, CLASSES) / within)
+    known = words.groupBy("head").agg(F.sum(F.col("n") - DISCOUNT).alias("n")).toArrow()
+    spare = np.log(1 - np.bincount(group[known.column("head").to_numpy()], known.column("n").to_numpy(), CLASSES) / within)
 
     random = np.random.default_rng(1)
     weights = np.concatenate([random.normal(0, 0.1, int(np.prod(s))) for s in SHAPES.values()]).astype(np.float32)
@@ -328,16 +330,20 @@ def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 32) -
     model = spark.sparkContext.broadcast((rank, group, weights, inner, items, n, 1 / within, spare, smooth))
     scored = stored(ids.mapInArrow(lambda b: _score(b, ranks, model),
                                    "row long, doc_id long, held_out boolean, n_tokens long, frequent long, "
-                                   "base double, score double, rare array<long>"), "scored-texts")
+                                   "base double, score double, "
+                                   "rare array<struct<item: long, share: double, spelled: double>>"), "scored-texts")
     # Rare words are added up by row; a word that training texts lack counts as 0.
-    rare = (scored.select("row", F.explode("rare").alias("item"))
+    own = F.log((F.col("n") - DISCOUNT) * F.col("share"))
+    either = F.greatest(own, "spelled") + F.log1p(F.exp(-F.abs(own - F.col("spelled"))))
+    rare = (scored.select("row", F.inline("rare"))
             .join(words.where(F.col("n") < least).select("item", "n"), "item", "left")
             .groupBy("row").agg(F.count("n").alias("more"),
-                                F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / smooth)).alias("rest")))
+                                F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / smooth)).alias("rest"),
+                                (F.sum(F.coalesce(either, "spelled")) / float(np.log(10))).alias("rest_score")))
     end = float(np.log10((texts + 0.5) / smooth))
     return (scored.drop("rare").join(rare, "row", "left")
             .select("doc_id", "held_out", "n_tokens",
                     (F.col("frequent") + F.coalesce("more", F.lit(0)) + int(texts > 0)).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base") + F.coalesce("rest", F.lit(0.0)) + end).alias("base_score"),
-                    (F.col("score") + end).alias("score")))
+                    (F.col("score") + F.coalesce("rest_score", F.lit(0.0)) + end).alias("score")))

@@ -252,6 +252,12 @@ def test_text_scores(docs, texts):
         assert got[i].score < 0
 
 
+def test_words_keep_their_count_however_many_are_broadcast(docs, monkeypatch):
+    want = {r.doc_id: r.score for r in score_texts(docs, ranks()).collect()}
+    monkeypatch.setattr("newsloom.llm.language_model.FREQUENT", 20)
+    assert {r.doc_id: r.score for r in score_texts(docs, ranks()).collect()} == pytest.approx(want, rel=1e-4)
+
+
 def test_attention_gradient():
     random = np.random.default_rng(0)
     weights = random.normal(0, 0.2, sum(int(np.prod(s)) for s in SHAPES.values()))
