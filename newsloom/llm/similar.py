@@ -14,6 +14,8 @@ from newsloom.llm.spans import Texts, scramble, sliced, span_hashes
 from newsloom.llm.stored import stored
 
 LAST = (1 << 63) - 1
+#: About so many texts of a class are compared with so many others at a time.
+BLOCK = 256
 #: So many times 64 parities stand for a set of shingles when two sets are first compared.
 PARITIES = 8
 
@@ -76,6 +78,46 @@ def _verify(batches: Iterator[pa.RecordBatch], size: int, similarity: float) ->
         yield batch.select(["a", "b"]).filter(pa.array(shared >= similarity * total))
 
 
+def _partners(table: pa.Table, size: int, similarity: float) -> pa.Table:
+    """How many similar texts each text of two blocks has in the other block, or within one block compared with itself."""
+    mark, once = np.unique(table.column("mark").to_numpy(), return_index=True)
+    table = table.take(pa.array(once))
+    block = table.column("block").to_numpy()
+    shingle, text = _shingles(Texts(table.column("text").combine_chunks()), size)
+    _, once = np.unique(shingle ^ scramble(text.astype(np.uint64)), return_index=True)
+    shingle, text = shingle[once], text[once]
+    n = np.bincount(text, minlength=len(mark))
+    _, column, copies = np.unique(shingle, return_inverse=True, return_counts=True)
+    common = copies[column] > 1
+    column, text = (np.cumsum(copies > 1) - 1)[column[common]], text[common]
+    order = np.argsort(column, kind="stable")
+    column, text = column[order], text[order]
+    shared = np.zeros((len(mark), len(mark)))
+    for low in range(0, int((copies > 1).sum()), 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        has = np.zeros((len(mark), 4096), np.float32)
+        has[text[a:b], column[a:b] - low] = 1
+        shared += has @ has.T
+    linked = shared >= similarity * (n[:, None] + n - shared)
+    np.fill_diagonal(linked, False)
+    if table.column("low")[0] != table.column("high")[0]:
+        linked &= block[:, None] != block
+    return pa.table({"mark": mark, "n": linked.sum(1)})
+
+
+def _link_counts(texts: DataFrame, classes: DataFrame, similarity: float, size: int) -> DataFrame:
+    """``mark`` and ``n_links`` of every text whose class has others; each pair of blocks returns counts alone."""
+    blocks = (classes.groupBy("class").agg(F.count("*").alias("n")).where("n > 1")
+              .select("class", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    members = (classes.join(blocks, "class").withColumn("block", F.expr("pmod(xxhash64(mark), blocks)"))
+               .select("class", "mark", "key", "block", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other")))
+    return (texts.select("mark", "key", "text").join(members, ["mark", "key"])
+            .select("class", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "mark", "block", "text")
+            .groupBy("class", "low", "high").applyInArrow(lambda t: _partners(t, size, similarity), "mark long, n long")
+            .groupBy("mark").agg(F.sum("n").alias("n_links")))
+
+
 def _parities(part: int) -> Column:
     """For 64 groups of shingle hashes, whether a set has an odd number of them."""
     return F.expr(f"bit_xor(if((shingle & {PARITIES - 1}) = {part}, "
@@ -88,7 +130,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _classes(texts: DataFrame, similarity: float, size: int, recall: float) -> DataFrame:
-    """Every distinct text that has a word: ``mark``, its first document ``key``, ``class``, ``first`` and ``n_links``.
+    """Every distinct text that has a word: ``mark``, its first document ``key``, ``class`` and ``first``.
 
     ``first`` says whether the document is the one that stands for its class.
     """
@@ -157,14 +199,11 @@ def _classes(texts: DataFrame, similarity: float, size: int, recall: float) -> D
         links = stored(links.union(more), "links")
         roots = components(links)
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("mark")).groupBy("mark").agg(F.count("*").alias("n_links"))
     known = stored(nodes.select("mark", "key").join(roots.withColumnRenamed("node", "mark"), "mark", "left")
-                   .join(degree, "mark", "left")
-                   .select("mark", "key", F.coalesce("root", "mark").alias("root"),
-                           F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")
+                   .select("mark", "key", F.coalesce("root", "mark").alias("root")), "classes")
     first = stored(known.groupBy("root").agg(F.min(F.struct("key", "mark")).alias("head")), "first-documents")
     return stored(known.join(first, "root").select("mark", "key", F.col("head.key").alias("class"),
-                                                   (F.col("head.mark") == F.col("mark")).alias("first"), "n_links"),
+                                                   (F.col("head.mark") == F.col("mark")).alias("first")),
                   "classes")
 
 
@@ -173,8 +212,8 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, r
 
     Two texts are linked if the Jaccard similarity of their sets of ``size``-word shingles reaches
     ``similarity``.  Documents connected by links, and exact copies, share a class; ``class_id`` is its smallest
-    ``doc_id``.  ``n_links`` counts the links found from the document's text to other texts: enough to connect
-    the class, not every pair in it.
+    ``doc_id``.  ``n_links`` counts all other texts of the class that the document's text is linked to; exact copies
+    are one text.
 
     Texts that agree in one of the MinHash bands meet in a bucket; ``recall`` is the chance that a pair just at
     the threshold does.  Each text in a bucket is verified against the bucket's first one, which keeps large
@@ -185,8 +224,10 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, r
     their ``class_id`` is their ``doc_id``.  Other columns are ignored.
     """
     texts = _texts(docs)
-    classes = _classes(texts, similarity, size, recall).select("mark", "class", "n_links")
-    return (texts.select("doc_id", "key", "mark").join(classes, "mark", "left")
+    classes = _classes(texts, similarity, size, recall)
+    links = stored(_link_counts(texts, classes, similarity, size), "link-counts")
+    return (texts.select("doc_id", "key", "mark").join(classes.select("mark", "class"), "mark", "left")
+            .join(links, "mark", "left")
             .select("doc_id", F.nullif(F.coalesce("class", "key"), F.lit(LAST)).alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 

@@ -156,6 +156,24 @@ def test_near_duplicates_around_the_threshold(spark):
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(root))
 
 
+def test_near_duplicates_count_all_links(spark):
+    """Copies of one text with a few other words each, more than are compared at a time."""
+    random = np.random.default_rng(6)
+    base, rows = made(9, 150).split(), []
+    for i in range(400):
+        text = list(base)
+        for at in random.integers(0, 150, random.integers(1, 4)):
+            text[at] = f"x{random.integers(0, 10**6)}"
+        rows.append((i, " ".join(text)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for _, t in rows]
+    links = Counter()
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            links.update((a, b))
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in got} == {i: links[i] for i, _ in rows}
+
+
 def test_quality_counts(docs, texts):
     got = {r.doc_id: r for r in score_quality(docs).collect()}
     for i, t in texts.items():
