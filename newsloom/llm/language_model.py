@@ -267,7 +267,7 @@ def _score(batches: Iterator[pa.RecordBatch], ranks: str, model) -> Iterator[pa.
             "rare": pa.ListArray.from_arrays(cut, rare)})
 
 
-def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 32) -> DataFrame:
+def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 2) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` per row.
 
     Texts whose crc32 of ``doc_id`` leaves 1 on division by 5 are held out; the model learns from all others.
@@ -277,7 +277,8 @@ def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 32) -
     tokens, and any word can be spelled in subwords.  Windows of 32 ids overlap by 4 and score each id once.
 
     Counts cover the whole training part.  The network trains in rounds: every task goes through one in ``every``
-    windows of its partition, and the weights are averaged.  Words too rare to broadcast are joined.
+    windows of its partition, others each time, and the weights are averaged.  With as many rounds as ``every``, each
+    window is learned from once.  Words too rare to broadcast are joined.
 
     Null and empty texts are an end alone.  Other columns are ignored.
     """

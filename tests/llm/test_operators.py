@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import inspect
 import itertools
 import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from newsloom.llm.language_model import SHAPES, forward, gradient, score_texts, unpack
+from newsloom.llm.language_model import OVERLAP, SHAPES, WINDOW, _train, forward, gradient, score_texts, unpack
 from newsloom.llm.leaks import leaked_items, without_leaks
 from newsloom.llm.licenses import find_licenses, patience
 from newsloom.llm.lines import remove_repeated_lines
@@ -276,6 +279,17 @@ def test_words_keep_their_count_however_many_are_broadcast(docs, monkeypatch):
     assert {r.doc_id: r.score for r in score_texts(docs, ranks()).collect()} == pytest.approx(want, rel=1e-4)
 
 
+def test_training_takes_every_window_once():
+    defaults = inspect.signature(score_texts).parameters
+    ids = np.random.default_rng(1).integers(0, 50000, 5000).astype("<u2")
+    batch = pa.record_batch({"ids": pa.array([ids.tobytes()], pa.binary())})
+    size = sum(int(np.prod(s)) for s in SHAPES.values())
+    model = SimpleNamespace(value=(np.arange(1 << 16), np.zeros(1 << 16, int), np.zeros(size, np.float32)))
+    seen = [out.column("n")[0].as_py() for turn in range(defaults["rounds"].default)
+            for out in _train(iter([batch]), ranks(), model, turn, defaults["every"].default)]
+    assert sum(seen) == -(-(5000 - OVERLAP) // (WINDOW - OVERLAP))
+
+
 def test_attention_gradient():
     random = np.random.default_rng(0)
     weights = random.normal(0, 0.2, sum(int(np.prod(s)) for s in SHAPES.values()))
