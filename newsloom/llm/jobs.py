@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm.classifier import classify_quality, fit_quality
 from newsloom.llm.language_model import score_texts
 from newsloom.llm.leaks import leaked_items
 from newsloom.llm.licenses import find_licenses
 from newsloom.llm.lines import remove_repeated_lines
 from newsloom.llm.packing import pack_documents
+from newsloom.llm.phrases import mine_phrases
 from newsloom.llm.quality import score_quality
+from newsloom.llm.search import search_documents
 from newsloom.llm.similar import similar_documents
 from newsloom.llm.substrings import remove_repeated_passages
 from newsloom.tables import read_table
@@ -64,3 +67,22 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a language model trained on four fifths of them."""
     return score_texts(read_table(spark, data_dir, "documents"), vocabulary())
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from the labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return classify_quality(docs, fit_quality(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, rare shared terms counting most."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most beyond chance."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
