@@ -166,26 +166,25 @@ class Trie:
     def grow(self, parents: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Give ``parents``, which have no children yet, the children ``codes``; returns their states.
 
-        Nodes with many children are placed first, in free places or behind all others.  A single child fits any free
-        place, so those go together.
+        Nodes with many children are placed first: at one of a few free places picked at random, or behind all others if
+        none has room for them.  A single child fits any free place, so those go together.
         """
         order = np.lexsort((codes, parents))
         heads = np.flatnonzero(np.diff(parents[order], prepend=-1))
         sizes = np.diff(np.append(heads, len(order)))
-        free, at, end = self._free(), 0, len(self.check)
+        random, free, end = np.random.default_rng(0), self._free(), len(self.check)
         for i in np.argsort(-sizes, kind="stable")[:int((sizes > 1).sum())]:
             mine = order[heads[i]:heads[i] + sizes[i]]
             offsets = codes[mine] - codes[mine[0]]
-            spots = free[at:at + TRIES]
+            spots = free[random.integers(0, len(free), TRIES)] if len(free) else free
             spots = spots[spots + offsets[-1] < end]
             fits = np.flatnonzero((self.check[spots[:, None] + offsets] < 0).all(1))
             if len(fits):
                 spot = int(spots[fits[0]])
             else:
-                spot, at, end = end, at + TRIES, end + int(offsets[-1]) + 1
+                spot, end = end, end + int(offsets[-1]) + 1
                 self._room(end)
-                if at >= len(free):
-                    free, at = self._free(), 0
+                free = np.append(free, np.arange(spot, end))
             self.base[parents[mine[0]]] = spot - codes[mine[0]]
             self.check[spot + offsets] = parents[mine[0]]
         single = order[heads[sizes == 1]]
@@ -265,6 +264,7 @@ def _candidates(coded: DataFrame, trie: Trie, depth: int, support: int, whole: b
     gains = stored(coded.mapInArrow(lambda b: _discover(b, shared.value, depth, miss, whole),
                                     "state long, code long, gain long")
                    .groupBy("state", "code").agg(F.sum("gain").alias("gain")), "phrase-gains")
+    shared.destroy()
     missed = gains.where("state < 0").agg(F.coalesce(F.sum("gain"), F.lit(0))).first()[0]
     return gains.where((F.col("state") >= 0) & (F.col("gain") + missed >= support)).select("state", "code")
 
@@ -288,6 +288,7 @@ def _frequent(coded: DataFrame, size: int, support: int, longest: int, bound: in
             shared = spark.sparkContext.broadcast(trie)
             counts = (coded.mapInArrow(lambda b: _reached(b, shared.value, depth + 1), "state long, n long")
                       .groupBy("state").agg(F.sum("n").alias("n")).where(F.col("n") >= support).toArrow())
+            shared.destroy()
             order = np.argsort(grown)
             place = order[np.searchsorted(grown, counts.column("state").to_numpy(), sorter=order)]
             before = np.argsort(states)
