@@ -14,6 +14,8 @@ from ..operators import aggregates, browse
 from ..tables import read_table
 
 NEWS_COLS = ["label", "title", "url", "time"]
+#: Where the crawler saw a row: tells apart rows that repeat one headline.
+SIGHTING = ("crawl_id", "page_no", "item_no")
 DEFAULT_LABEL = "科技"  # technology, the category the original scripts browse
 
 
@@ -143,7 +145,7 @@ FROM headlines ORDER BY rank LIMIT 10
 
 def news_sorted_by_time(spark: SparkSession, data_dir: str, ascending: bool = True) -> DataFrame:
     """All headlines with their position in time order (either direction)."""
-    h = _headlines(spark, data_dir).select(*NEWS_COLS)
+    h = _headlines(spark, data_dir).select(*NEWS_COLS, *SIGHTING)
     return browse.with_positions(h, browse.time_order(ascending)).select("pos", *NEWS_COLS)
 
 
@@ -184,7 +186,7 @@ NEWS_SEARCH_KEYWORD_SQL = "SELECT label, title, url, time FROM headlines WHERE c
 
 def category_timeline(spark: SparkSession, data_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
     """One category, oldest first, with positions."""
-    h = browse.filter_by_label(_headlines(spark, data_dir).select(*NEWS_COLS), label)
+    h = browse.filter_by_label(_headlines(spark, data_dir).select(*NEWS_COLS, *SIGHTING), label)
     return browse.with_positions(h, browse.time_order(True, ("url", "title"))).select("pos", *NEWS_COLS)
 
 
@@ -197,7 +199,7 @@ FROM headlines WHERE label = '科技'
 
 def labels_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's category in time order; the time itself is not returned."""
-    h = _headlines(spark, data_dir).select(*NEWS_COLS)
+    h = _headlines(spark, data_dir).select(*NEWS_COLS, *SIGHTING)
     return browse.with_positions(h, browse.time_order(True)).select("pos", "label")
 
 

@@ -82,7 +82,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 _QUOTED = '"(?:[^"]++|"")*+"[^,]*+'
 _PLAIN = '(?!")[^,]*'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-CSV_RECORD = f"^{_FIELD}(?:,{_FIELD})*$"
+CSV_RECORD = f"^{_FIELD}(?:,{_FIELD})*+$"
 # Every field match consumes its leading comma (a comma is put in front of the
 # record), so an empty first field cannot swallow the next one.
 CSV_FIELD = f",({_FIELD})"

@@ -1,10 +1,8 @@
 """Sensitive-term alerts: one per article url, raised by its first matching line.
 
-Per micro-batch: parse, match the watch terms, keep each url's first
-matching line by (landed_at, file_name, line_no), drop urls already alerted
-in earlier batches (the alert store, which holds only alerting urls, is
-probed with this batch's urls rather than shuffled) and append the rest as
-this batch's alerts.
+Per micro-batch: parse, match the watch terms and keep each url's first
+matching line by (landed_at, file_name, line_no).  A second query behind it
+raises the alerts: its keyed state holds the urls that have had one.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import monitor
 from ..sources import news_lines
-from .common import batch_path, earlier_batches, landed_lines, not_yet_stored, run_batches
+from .common import batch_path, first_rows, landed_lines, screen_then_store
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
@@ -26,8 +24,7 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("matched_terms", T.ArrayType(T.StringType())),
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
-    T.StructField("landed_at", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("landed_us", T.LongType()),
 ])
 
 
@@ -36,32 +33,30 @@ def first_alerts(rows: DataFrame, terms: DataFrame) -> DataFrame:
     matched = monitor.matched_term_lists(rows.select(F.lower("title").alias("text")), terms)
     hits = rows.withColumn("text", F.lower("title")).join(matched, "text")
     first = hits.groupBy("url").agg(F.min(F.struct(
-        "landed_at", "file_name", "line_no", "label", "title", "time", "matched_terms")).alias("r"))
-    return first.select("url", "r.label", "r.title", "r.time", "r.matched_terms", "r.file_name", "r.line_no",
-                        "r.landed_at")
+        F.unix_micros("landed_at").alias("landed_us"), "file_name", "line_no", "label", "title", "time",
+        "matched_terms")).alias("r"))
+    return first.select("url", "r.*").select(*ALERT_SCHEMA.names)
+
+
+def _paths(out_dir: str) -> tuple[str, str]:
+    return f"{out_dir.rstrip('/')}/matches", f"{out_dir.rstrip('/')}/alerts"
 
 
 def start(spark: SparkSession, landing_dir: str, terms: DataFrame, out_dir: str, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """``terms``: watch terms as ``(term)``; normalised here and reused by every batch."""
+    matches, raised = _paths(out_dir)
     norm_terms = monitor.normalize_terms(terms).persist()
     lines = landed_lines(spark, landing_dir, max_files_per_trigger)
     parsed = news_lines.split_news(lines, "repair", keep=("file_name", "line_no", "landed_at"))
     parsed = parsed.where(F.col("url") != "")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Kept for the size check, the store probe and the write.
-        candidates = first_alerts(batch, norm_terms).persist()
-        try:
-            raised = earlier_batches(spark, out_dir, batch_id, ALERT_SCHEMA)
-            fresh = not_yet_stored(candidates, raised)
-            fresh.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
-        finally:
-            candidates.unpersist()
+        first_alerts(batch, norm_terms).write.mode("overwrite").parquet(batch_path(matches, batch_id))
 
-    return run_batches(parsed, write, checkpoint, available_now)
+    return screen_then_store(spark, parsed, write, matches, ALERT_SCHEMA, raised, checkpoint, available_now)
 
 
 def read(spark: SparkSession, out_dir: str) -> DataFrame:
-    alerts = spark.read.schema(ALERT_SCHEMA).parquet(out_dir)
-    return alerts.select("url", "label", "title", "time", "matched_terms", "file_name", "line_no")
+    return first_rows(spark, _paths(out_dir)[1], ALERT_SCHEMA).select(
+        "url", "label", "title", "time", "matched_terms", "file_name", "line_no")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.small import size_checked_broadcast
 from ..sources import news_lines
 
-# Distinct urls of one micro-batch that may be broadcast to probe a store.
-BATCH_KEYS_BROADCAST_ROWS = 5_000_000
+# What decides which of several lines came first.
+FIRST = ("landed_us", "file_name", "line_no")
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,13 +47,15 @@ def run_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkp
     return writer.start()
 
 
-def earlier_batches(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """Rows of every committed batch before ``batch_id`` (empty if none yet)."""
-    try:
-        stored = spark.read.schema(schema).parquet(root)
-    except Exception:
+def previous_snapshot(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """What the batch before ``batch_id`` left in a snapshot-style sink; empty before the first.
+
+    Only that folder is read, so a trigger costs the same however many came before.  A snapshot that cannot be read is
+    an error: taking it for an empty one would start the list anew.
+    """
+    if batch_id == 0:
         return spark.createDataFrame([], schema)
-    return stored.where(F.col("batch_id") < batch_id)
+    return spark.read.schema(schema).parquet(batch_path(root, batch_id - 1))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -61,15 +65,54 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return stored.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def not_yet_stored(batch_rows: DataFrame, stored: DataFrame, key: str = "url") -> DataFrame:
-    """Rows of ``batch_rows`` whose ``key`` is absent from ``stored``.
+def _keep_first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest row of a url, if none as early has been handed on."""
+    rows = pd.concat(frames)
+    best = rows.sort_values(list(FIRST)).iloc[:1]
+    place = int(best["landed_us"].iloc[0]), str(best["file_name"].iloc[0]), int(best["line_no"].iloc[0])
+    if not state.exists or place < tuple(state.get):
+        state.update(place)
+        yield best
+
+
+def store_first(spark: SparkSession, accepted_dir: str, schema: T.StructType, out_dir: str, checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Hand on the first row of every ``url`` among the rows that another query writes to ``accepted_dir``.
 
-    Both sides hold each key at most once (a batch keeps one row per key and
-    a store never takes a key twice).  The store only grows, so it is never
-    shuffled: its key column is scanned and probed with the batch's keys
-    (broadcast after a size check), which finds the few batch keys already
-    stored; the final anti-join is between two batch-sized tables.
+    First goes by (``landed_us``, ``file_name``, ``line_no``), columns that ``schema`` must have.  The place of each url's
+    first row is kept in the state store, so a trigger costs what its own rows cost, whatever has been stored before.
+    If a row turns up later that comes before the stored one (two files of one drop taken in separate triggers), it is
+    handed on too; :func:`first_rows` then returns it in place of the other.
     """
-    keys = size_checked_broadcast(batch_rows.select(key), BATCH_KEYS_BROADCAST_ROWS)
-    seen = stored.select(key).join(keys, key, "left_semi")
-    return batch_rows.join(seen, key, "left_anti")
+    # A batch that is repeated after a failure replaces its files; what was in the old ones is in the new ones.
+    accepted = (spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
+                .option("recursiveFileLookup", "true").parquet(accepted_dir))
+    first = accepted.groupBy("url").applyInPandasWithState(
+        _keep_first, schema, "landed_us long, file_name string, line_no long", "append", GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+
+    return run_batches(first, write, checkpoint, available_now)
+
+
+def screen_then_store(spark: SparkSession, lines: DataFrame, screen: Callable[[DataFrame, int], None], accepted_dir: str,
+                      schema: T.StructType, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a query that writes accepted rows with ``screen``, and one behind it that stores each url's first.
+
+    Returns the second.  With ``available_now`` it starts when the first is through, or raises the first one's error.
+    """
+    for folder in (accepted_dir, out_dir):  # both can be read before anything has been accepted
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/start")
+    screening = run_batches(lines, screen, f"{checkpoint}/screen", available_now)
+    if available_now:
+        screening.awaitTermination()
+    return store_first(spark, accepted_dir, schema, out_dir, f"{checkpoint}/store", available_now)
+
+
+def first_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """One row per ``url`` of a table written by :func:`store_first`."""
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(out_dir)
+    rest = [name for name in schema.names if name not in ("url", *FIRST)]
+    first = rows.groupBy("url").agg(F.min(F.struct(*FIRST, *rest)).alias("r"))
+    return first.select("url", *[F.col("r").getField(name).alias(name) for name in (*FIRST, *rest)])

@@ -1,23 +1,18 @@
 """Incremental ingest of landed news into one table: each url stored once.
 
-Per micro-batch:
-
-1. Lines are parsed; rejected lines, times that are not a valid
-   ``yyyy-MM-dd HH:mm`` and empty urls go to the quarantine folder.
-2. Lateness is decided per drop (the files sharing one ``landed_at``): a
-   drop's watermark is the greatest event time of all earlier drops minus
-   the allowed delay.  Earlier drops of the same micro-batch count too, and those of
-   earlier batches are read from the progress folder, so the stored table
-   does not depend on how many drops or files one trigger picked up -
-   after a restart, a catch-up batch drops exactly the rows an
-   uninterrupted run would have dropped.
-3. Of the remaining rows each url keeps its first line by (landed_at,
-   file_name, line_no), and urls already stored by earlier batches are
-   removed: the store is scanned and probed with this batch's urls, so it
-   is never shuffled however large it grows.
-
-News, quarantine and progress are written as ``batch_id=N`` folders with
-overwrite, so a replayed batch replaces its own output.
+Two queries work one behind the other.  The first screens landed files:
+
+1. Lines are parsed; rejected lines, times that are not a valid ``yyyy-MM-dd HH:mm`` and empty urls go to the
+   quarantine folder.
+2. Lateness is decided per drop (the files sharing one ``landed_at``): a drop's watermark is the greatest event time
+   of all earlier drops minus the allowed delay.  Each batch leaves the times that the next one needs, two rows at
+   most, so the table does not depend on how many files a trigger takes, and a trigger reads one small file of the past.
+3. Rows on time are written to the ``accepted`` folder, each url once per batch.
+
+The second keeps the first line of every url, by (``landed_at``, ``file_name``, ``line_no``), with the help of keyed state:
+it never reads the stored table.
+
+All outputs are ``batch_id=N`` folders written with overwrite, so a replayed batch replaces its own output.
 """
 
 from __future__ import annotations
@@ -29,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import times
 from ..sources import news_lines
-from .common import batch_path, earlier_batches, landed_lines, not_yet_stored, run_batches
+from .common import batch_path, first_rows, landed_lines, previous_snapshot, screen_then_store
 
 NEWS_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
@@ -38,38 +33,41 @@ NEWS_SCHEMA = T.StructType([
     T.StructField("time", T.StringType()),
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
-    T.StructField("landed_at", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("landed_us", T.LongType()),
 ])
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
     T.StructField("max_event", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
-def _paths(out_dir: str) -> tuple[str, str, str]:
+def _paths(out_dir: str) -> tuple[str, str, str, str]:
     root = out_dir.rstrip("/")
-    return f"{root}/news", f"{root}/quarantine", f"{root}/progress"
+    return f"{root}/news", f"{root}/quarantine", f"{root}/progress", f"{root}/accepted"
 
 
 def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, delay: str = "1 day",
           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    news_dir, quarantine_dir, progress_dir = _paths(out_dir)
+    """Start both queries and return the one that stores news.
+
+    With ``available_now`` the landed files are screened before this returns.  Otherwise both queries go on until they
+    are stopped (``spark.streams.active`` lists them).
+    """
+    news_dir, quarantine_dir, progress_dir, accepted_dir = _paths(out_dir)
     lines = landed_lines(spark, landing_dir, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _process(spark, batch, batch_id, news_dir, quarantine_dir, progress_dir, delay)
+            _screen(spark, batch, batch_id, accepted_dir, quarantine_dir, progress_dir, delay)
         finally:
             batch.unpersist()
 
-    return run_batches(lines, write, checkpoint, available_now)
+    return screen_then_store(spark, lines, write, accepted_dir, NEWS_SCHEMA, news_dir, checkpoint, available_now)
 
 
-def _process(spark: SparkSession, batch: DataFrame, batch_id: int, news_dir: str, quarantine_dir: str,
-             progress_dir: str, delay: str) -> None:
+def _screen(spark: SparkSession, batch: DataFrame, batch_id: int, accepted_dir: str, quarantine_dir: str,
+            progress_dir: str, delay: str) -> None:
     parsed = news_lines.split_news(batch, "repair", keep=("file_name", "line_no", "landed_at"))
     parsed = parsed.withColumn("event", times.parse_news_time(F.col("time")))
     valid = parsed.where(F.col("event").isNotNull() & (F.col("url") != ""))
@@ -80,40 +78,34 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, news_dir: str
         F.when(F.col("url") == "", F.lit("empty url")).otherwise(F.lit("bad time")).alias("reason"))
     rejected.unionByName(bad_fields).write.mode("overwrite").parquet(batch_path(quarantine_dir, batch_id))
 
-    # Watermark per drop: running maximum of earlier drops (this batch and before).  A drop whose files came in
-    # several batches is still one drop: its own times never count.
-    per_drop = valid.groupBy("landed_at").agg(F.max("event").alias("max_event"))
-    known = earlier_batches(spark, progress_dir, batch_id, PROGRESS_SCHEMA).select("landed_at", "max_event")
+    # One row per drop of this batch (bounded by the files a trigger may take), and two at most from the batch before.
+    # A drop whose files came in several batches is still one drop: its own times never count.
+    known = previous_snapshot(spark, progress_dir, batch_id, PROGRESS_SCHEMA)
+    drops = (valid.groupBy("landed_at").agg(F.max("event").alias("max_event")).unionByName(known)
+             .groupBy("landed_at").agg(F.max("max_event").alias("max_event")))
     before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (per_drop.withColumn("mine", F.lit(True)).unionByName(known.withColumn("mine", F.lit(False)))
-             .groupBy("landed_at").agg(F.max("max_event").alias("drop_max"), F.max("mine").alias("mine"))
-             .select("landed_at", "mine", (F.max("drop_max").over(before) - F.expr(f"INTERVAL {delay}")).alias("mark"))
-             .where("mine").drop("mine"))
-    # One row per drop of this batch: bounded by the files a trigger may take.
-    on_time = valid.join(F.broadcast(marks), "landed_at").where(
-        F.col("mark").isNull() | (F.col("event") >= F.col("mark")))
-
-    # Kept for the size check, the store probe and the write.
-    first = on_time.groupBy("url").agg(F.min(F.struct(
-        "landed_at", "file_name", "line_no", "label", "title", "time")).alias("r")).persist()
+    marks = drops.select("landed_at", "max_event", F.max("max_event").over(before).alias("earlier")).persist()
     try:
-        stored = earlier_batches(spark, news_dir, batch_id, NEWS_SCHEMA)
-        fresh = not_yet_stored(first, stored).select(
-            "url", "r.label", "r.title", "r.time", "r.file_name", "r.line_no", "r.landed_at")
-        fresh.write.mode("overwrite").parquet(batch_path(news_dir, batch_id))
+        on_time = valid.join(F.broadcast(marks), "landed_at").where(
+            F.col("earlier").isNull() | (F.col("event") >= F.col("earlier") - F.expr(f"INTERVAL {delay}")))
+        first = on_time.withColumn("landed_us", F.unix_micros("landed_at")).groupBy("url").agg(
+            F.min(F.struct("landed_us", "file_name", "line_no", "label", "title", "time")).alias("r"))
+        first.select("url", "r.*").select(*NEWS_SCHEMA.names).write.mode("overwrite").parquet(
+            batch_path(accepted_dir, batch_id))
+        # The next batch may go on with the newest drop, whose own times don't count; all others are before it.
+        newest = marks.orderBy(F.desc("landed_at")).limit(1)
+        passed = newest.where("earlier is not null").select(
+            (F.col("landed_at") - F.expr("INTERVAL 1 MICROSECOND")).alias("landed_at"), F.col("earlier").alias("max_event"))
+        newest.select("landed_at", "max_event").unionByName(passed).coalesce(1).write.mode("overwrite").parquet(
+            batch_path(progress_dir, batch_id))
     finally:
-        first.unpersist()
-
-    per_drop.write.mode("overwrite").parquet(batch_path(progress_dir, batch_id))
+        marks.unpersist()
 
 
 def read(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored news table: one row per url."""
-    news_dir, _, _ = _paths(out_dir)
-    return spark.read.schema(NEWS_SCHEMA).parquet(news_dir).select(
-        "url", "label", "title", "time", "file_name", "line_no")
+    return first_rows(spark, _paths(out_dir)[0], NEWS_SCHEMA).select("url", "label", "title", "time", "file_name", "line_no")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    _, quarantine_dir, _ = _paths(out_dir)
-    return spark.read.parquet(quarantine_dir)
+    return spark.read.parquet(_paths(out_dir)[1])

@@ -9,13 +9,12 @@ before it and writes the same list again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import browse
 from ..sources import news_lines
-from .common import batch_path, earlier_batches, landed_lines, latest_snapshot, run_batches
+from .common import batch_path, landed_lines, latest_snapshot, previous_snapshot, run_batches
 
 LIST_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()),
@@ -23,7 +22,6 @@ LIST_SCHEMA = T.StructType([
     T.StructField("title", T.StringType()),
     T.StructField("url", T.StringType()),
     T.StructField("time", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 NEWS = ["label", "title", "url", "time"]
 
@@ -35,9 +33,7 @@ def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
     order = browse.time_order(False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = earlier_batches(spark, out_dir, batch_id, LIST_SCHEMA)
-        newest = before.agg(F.max("batch_id")).scalar()
-        previous = before.where(F.col("batch_id") == newest).select(*NEWS)
+        previous = previous_snapshot(spark, out_dir, batch_id, LIST_SCHEMA).select(*NEWS)
         merged = batch.orderBy(*order).limit(n).unionByName(previous)
         top = browse.top_n(merged, order, n).select("rank", *NEWS)
         top.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))

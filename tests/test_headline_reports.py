@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.operators import browse
 from newsloom.plans import headline_reports as hr
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -96,3 +97,17 @@ def test_sql_view_runs_statements(spark):
     stmt = "SELECT title, url FROM news WHERE label = '科技' AND time IS NOT NULL"
     assert_same_rows(hr.news_sql_view(spark, d, stmt), con,
                      "SELECT title, url FROM headlines WHERE label = '科技' AND time IS NOT NULL")
+
+
+def test_repeated_notice_is_split_over_partitions(spark):
+    h = hr._headlines(spark, data_dir("sf0.1")).select(*hr.NEWS_COLS, *hr.SIGHTING)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "32")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        placed = browse.with_positions(h, browse.time_order(True)).withColumn("part", F.spark_partition_id())
+        sizes = [r["count"] for r in placed.groupBy("part").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(sizes) <= 2 * sum(sizes) / len(sizes)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from newsloom.sources.news_lines import LINE_SCHEMA
 from newsloom.streaming import ingest
@@ -19,3 +21,39 @@ def test_a_drop_split_over_triggers_is_one_drop(spark, scratch_dir, files_per_tr
     ingest.start(spark, landing, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint",
                  max_files_per_trigger=files_per_trigger).awaitTermination()
     assert {r.url for r in ingest.read(spark, f"{scratch_dir}/out").collect()} == {"http://x/a", "http://x/b"}
+
+
+def land(spark, folder, name, lines, landed):
+    rows = [(name, i, line, landed) for i, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2])
+def test_the_first_line_of_a_drop_wins_however_files_are_taken(spark, scratch_dir, files_per_trigger):
+    landing, landed = f"{scratch_dir}/landing", dt.datetime(2016, 3, 9)
+    for name in ("z", "a"):
+        land(spark, landing, name, [f"c,{name},http://x/1,2016-03-08 10:00"], landed)
+    ingest.start(spark, landing, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint",
+                 max_files_per_trigger=files_per_trigger).awaitTermination()
+    assert [r.file_name for r in ingest.read(spark, f"{scratch_dir}/out").collect()] == ["a"]
+
+
+def test_restart_stores_nothing_again_and_late_rows_go(spark, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    drops = [["c,t,http://x/1,2016-03-08 10:00"], ["c,t,http://x/1,2016-03-09 10:00", "c,t,http://x/2,2016-03-07 09:59"],
+             ["c,t,http://x/3,2016-03-08 10:00", "c,t,http://x/2,2016-03-09 11:00"]]
+    for i, lines in enumerate(drops):
+        land(spark, landing, f"f{i}", lines, dt.datetime(2016, 3, 9 + i))
+        ingest.start(spark, landing, out, f"{scratch_dir}/checkpoint").awaitTermination()
+    assert sorted((r.url, r.file_name) for r in ingest.read(spark, out).collect()) == [
+        ("http://x/1", "f0"), ("http://x/2", "f2"), ("http://x/3", "f2")]
+
+
+def test_unreadable_progress_stops_the_stream(spark, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    land(spark, landing, "a", ["c,t,http://x/1,2016-03-08 10:00"], dt.datetime(2016, 3, 9))
+    ingest.start(spark, landing, out, f"{scratch_dir}/checkpoint").awaitTermination()
+    os.rename(f"{out}/progress", f"{out}/elsewhere")
+    land(spark, landing, "b", ["c,t,http://x/1,2016-03-08 10:00"], dt.datetime(2016, 3, 10))
+    with pytest.raises(StreamingQueryException):
+        ingest.start(spark, landing, out, f"{scratch_dir}/checkpoint").awaitTermination()

@@ -100,3 +100,9 @@ def test_libsvm_dense_round_trip(spark):
              for r in libsvm.to_dense_features(parsed, 6).collect()}
     assert dense[1] == [0.0, 0.5, 0.0, 0.0, 1.5, 0.0]
     assert dense[4] == [2.0, 0, 0, 0, 0, 0]
+
+
+def test_quoted_line_with_many_fields(spark):
+    rows = [f'a,"b,c",u,{T}' + ",x" * 50_000, '"open' + ",x" * 50_000]
+    found = news_lines.split_quoted(_lines(spark, rows)).collect()
+    assert [(r.label, r.title, r.url, r.time) for r in found] == [("a", "b,c", "u", T)]
