@@ -8,6 +8,7 @@ table with a segmented ``title`` column can be scored with it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -44,24 +45,32 @@ def fit_text_classifier(corpus: DataFrame, num_features: int = 20, seed: int = 4
     tree sees labelled training rows only.  Returns the model and the
     labelled rows with their ``split``.
     """
-    text_model = Pipeline(stages=text_stages(num_features)).fit(corpus)
-    featurized = text_model.transform(corpus)
-    indexer = VectorIndexer(inputCol="tfidf", outputCol="indexed", maxCategories=max_categories,
-                            handleInvalid="keep").fit(featurized)
     labelled = corpus.where(F.col("label").isNotNull()).withColumn("split", split_column(F.col("doc_id"), seed,
                                                                                           train_share))
+    fit = tree_classifier(corpus, num_features, seed, max_categories)
+    return fit(labelled.where(F.col("split") == "train")), labelled
+
+
+def tree_classifier(corpus: DataFrame, num_features: int = 20, seed: int = 42,
+                    max_categories: int = 4) -> Callable[[DataFrame], PipelineModel]:
+    """A way to fit the category tree to given labelled rows, with weights and encodings of the whole ``corpus``."""
+    text_model = Pipeline(stages=text_stages(num_features)).fit(corpus)
+    indexer = VectorIndexer(inputCol="tfidf", outputCol="indexed", maxCategories=max_categories,
+                            handleInvalid="keep").fit(text_model.transform(corpus))
     labels = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc",
-                           handleInvalid="error").fit(labelled)
+                           handleInvalid="error").fit(corpus.where(F.col("label").isNotNull()))
     prepared = PipelineModel(stages=[*text_model.stages, indexer, labels])
-    train = prepared.transform(labelled.where(F.col("split") == "train")).select("indexed", "label_idx")
-    train = train.persist()
-    try:
-        tree = DecisionTreeClassifier(featuresCol="indexed", labelCol="label_idx", seed=seed,
-                                      **TREE_PARAMS).fit(train)
-    finally:
-        train.unpersist()
     back = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels)
-    return PipelineModel(stages=[*prepared.stages, tree, back]), labelled
+
+    def fit(rows: DataFrame) -> PipelineModel:
+        train = prepared.transform(rows).select("indexed", "label_idx").persist()
+        try:
+            tree = DecisionTreeClassifier(featuresCol="indexed", labelCol="label_idx", seed=seed, **TREE_PARAMS).fit(train)
+        finally:
+            train.unpersist()
+        return PipelineModel(stages=[*prepared.stages, tree, back])
+
+    return fit
 
 
 def evaluate(model: PipelineModel, labelled: DataFrame) -> Evaluation:

@@ -319,6 +319,28 @@ SELECT url, crawl_id, page_no, item_no, label, title, time, fetched_at FROM (
 """
 
 
+def crawl_delay_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from an article's time to its first fetch, per source and publication day: stale feeds stand out."""
+    articles = news_dedup_by_url(spark, data_dir).select(
+        urls.url_host(F.col("url")).alias("host"), times.news_day(F.col("time")).alias("day"),
+        ((F.unix_micros("fetched_at") - F.unix_micros(times.parse_news_time(F.col("time")))) / 1e6).alias("delay"))
+    return articles.groupBy("host", "day").agg(
+        F.count(F.lit(1)).alias("articles"), F.min("delay").alias("min_delay"), F.median("delay").alias("median_delay"),
+        F.max("delay").alias("max_delay"))
+
+
+CRAWL_DELAY_BY_SITE_SQL = r"""
+WITH a AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, crawl_id, page_no, item_no) AS rn
+           FROM headlines WHERE url IS NOT NULL),
+t AS (SELECT *, trim(url, ' ') AS u, CASE WHEN regexp_matches(time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
+             THEN try_strptime(time, '%Y-%m-%d %H:%M') END AS ev FROM a WHERE rn = 1),
+d AS (SELECT CASE WHEN regexp_matches(u, '^https?://', 'i') THEN lower(regexp_extract(u, '^https?://([^/?#:]*)', 1, 'i')) END
+             AS host, CAST(ev AS DATE) AS day, (epoch_us(fetched_at) - epoch_us(ev)) / 1e6 AS delay FROM t)
+SELECT host, day, count(*) AS articles, min(delay) AS min_delay, median(delay) AS median_delay, max(delay) AS max_delay
+FROM d GROUP BY host, day
+"""
+
+
 def repeated_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urls held by two or more rows, with distinct titles and first/last fetch."""
     h = _headlines(spark, data_dir).where(F.col("url").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text
-from ..operators import classify, features, segment
+from ..operators import classify, features, segment, selection
 from ..operators.small import size_checked_broadcast
 from ..session import ensure_checkpoint_dir, work_path
 from ..sources import libsvm
@@ -152,6 +152,24 @@ def category_classifier(spark: SparkSession, data_dir: str, model_dir: str | Non
         "num_features int")
 
 
+def classifier_selection(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Compare category classifiers by cross-validation, test the best on held-out rows and save it.
+
+    ``reference`` is the 20-bucket tree of :func:`category_classifier`.  Test rows take no part in the choice.  The saved
+    model labels any table with a segmented ``title``.
+    """
+    corpus = _corpus(spark, data_dir)
+    labelled = corpus.where("label is not null").withColumn("split", features.split_column(F.col("doc_id")))
+    train = labelled.where("split = 'train'").drop("split")
+    candidates = {"reference": classify.tree_classifier(corpus, NUM_FEATURES), **selection.text_candidates()}
+    best, means = selection.select_classifier(train, candidates)
+    model = candidates[best](train)
+    model.write().save(model_dir or work_path(spark, "models", "selected", fresh=True))
+    test = selection.accuracy(model, labelled.where("split = 'test'"))
+    return spark.createDataFrame([(name, mean, name == best, test if name == best else None) for name, mean in means.items()],
+                                 "candidate string, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 def tree_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The saved classifier's tree: its depth and size and the buckets it splits on.
 

@@ -20,6 +20,7 @@ CASES = [
     (hr.latest_news, hr.LATEST_NEWS_SQL),
     (hr.earliest_news, hr.EARLIEST_NEWS_SQL),
     (hr.news_sorted_by_time, hr.NEWS_SORTED_BY_TIME_SQL),
+    (hr.crawl_delay_by_site, hr.CRAWL_DELAY_BY_SITE_SQL),
     (hr.news_by_label, hr.NEWS_BY_LABEL_SQL),
     (hr.news_search_exact, hr.NEWS_SEARCH_EXACT_SQL),
     (hr.news_search_keyword, hr.NEWS_SEARCH_KEYWORD_SQL),
