@@ -20,6 +20,8 @@ VOCABULARY = 4_000_000
 PHRASES = 1_000_000
 #: Distinct phrases that a task collects before it hands them on.
 HELD = 1 << 22
+#: Counts that a task returns together.
+SHARE = 256
 #: Free places that are tried for the children of a node before new room is added for them.
 TRIES = 64
 
@@ -248,13 +250,26 @@ def _discover(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, miss: i
     yield rows(np.array([-1 << 32]), np.array([miss]))
 
 
-def _reached(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int) -> Iterator[pa.RecordBatch]:
-    """How often ``depth`` words lead to each state, over a partition."""
+def _reached(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often ``depth`` words lead to each of ``ends`` in a partition, in blocks of counts."""
     total = np.zeros(len(trie.check), np.int64)
     for stream in _streams(batches):
         total += np.bincount(_advance(stream, trie, depth)[1], minlength=len(total))
-    some = np.flatnonzero(total)
-    yield pa.record_batch({"state": some, "n": total[some]})
+    counts = np.zeros(-(-len(ends) // SHARE) * SHARE, np.int64)
+    counts[:len(ends)] = total[ends]
+    some = np.flatnonzero(counts.reshape(-1, SHARE).any(1))
+    yield _blocks(some, counts.reshape(-1, SHARE)[some])
+
+
+def _blocks(block: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    opens = np.arange(len(block) + 1, dtype=np.int32) * SHARE
+    return pa.record_batch({"block": block, "counts": pa.ListArray.from_arrays(opens, counts.ravel())})
+
+
+def _add_up(shares: pa.Table) -> pa.Table:
+    """One block of counts from those of all partitions."""
+    counts = sum(part.flatten().to_numpy().reshape(-1, SHARE).sum(0) for part in shares.column("counts").chunks)
+    return pa.Table.from_batches([_blocks(shares.column("block").to_numpy()[:1], counts)])
 
 
 def _candidates(coded: DataFrame, trie: Trie, depth: int, support: int, whole: bool) -> DataFrame:
@@ -285,12 +300,15 @@ def _frequent(coded: DataFrame, size: int, support: int, longest: int, bound: in
             new = new.toArrow()
             parents, codes = (new.column(x).to_numpy() for x in ("state", "code"))
             grown = trie.grow(parents, codes)
-            shared = spark.sparkContext.broadcast(trie)
-            counts = (coded.mapInArrow(lambda b: _reached(b, shared.value, depth + 1), "state long, n long")
-                      .groupBy("state").agg(F.sum("n").alias("n")).where(F.col("n") >= support).toArrow())
+            shared = spark.sparkContext.broadcast((trie, grown))
+            blocks = (coded.mapInArrow(lambda b: _reached(b, shared.value[0], depth + 1, shared.value[1]),
+                                       "block long, counts array<long>")
+                      .groupBy("block").applyInArrow(_add_up, "block long, counts array<long>").toArrow())
             shared.destroy()
-            order = np.argsort(grown)
-            place = order[np.searchsorted(grown, counts.column("state").to_numpy(), sorter=order)]
+            counts = np.zeros((-(-len(grown) // SHARE), SHARE), np.int64)
+            for block, part in zip(blocks.column("block").to_pylist(), blocks.column("counts")):
+                counts[block] = part.values.to_numpy()
+            place = np.flatnonzero(counts.ravel()[:len(grown)] >= support)
             before = np.argsort(states)
             before = before[np.searchsorted(states, parents[place], sorter=before)]
             trie.check[np.delete(grown, place)] = -1  # candidates that turned out rare
@@ -300,7 +318,7 @@ def _frequent(coded: DataFrame, size: int, support: int, longest: int, bound: in
             flat = pa.array(phrases.ravel().astype(np.int32))
             opens = np.arange(len(phrases) + 1, dtype=np.int32) * (depth + 1)
             found.append(stored(spark.createDataFrame(pa.table({
-                "words": pa.ListArray.from_arrays(opens, flat), "n": counts.column("n")})), "phrases"))
+                "words": pa.ListArray.from_arrays(opens, flat), "n": counts.ravel()[place]})), "phrases"))
     return found
 
 
