@@ -20,6 +20,10 @@ VOCABULARY = 4_000_000
 PHRASES = 1_000_000
 #: Distinct phrases that a task collects before it hands them on.
 HELD = 1 << 22
+#: Buckets that phrases are first counted in, at most; there are as many as the corpus needs up to that.
+BUCKETS = 1 << 24
+#: Buckets that a task returns together.
+SLICE = 1 << 16
 #: Counts that a task returns together.
 SHARE = 256
 #: Free places that are tried for the children of a node before new room is added for them.
@@ -213,23 +217,11 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield codes.values.to_numpy().astype(np.int64)
 
 
-def _discover(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, miss: int,
-              whole: bool) -> Iterator[pa.RecordBatch]:
-    """Phrases one word longer than those of the trie, each with its count in this task less ``miss``.
+def _extensions(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, whole: bool) -> Iterator[np.ndarray]:
+    """All places of phrases one word longer than those of the trie, as state and code in one number.
 
-    Phrases counted at most ``miss`` times are left out, so a phrase's total is at most the sum of what is returned
-    for it plus ``miss`` for every task; the row of state -1 has that last part.  If the trie is ``whole``, all but the
-    first word must be a phrase of it too.
+    If the trie is ``whole``, all but the first word must be a phrase of it too.
     """
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        key, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        return key, np.bincount(place, np.concatenate([n for _, n in held])).astype(np.int64)
-
-    def rows(key: np.ndarray, gain: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"state": key >> 32, "code": key & 0xFFFFFFFF, "gain": gain})
-
     for stream in _streams(batches):
         at, states = _advance(stream, trie, depth)
         known = stream > 0
@@ -239,15 +231,58 @@ def _discover(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, miss: i
             at, states = at[known[at + 1]], states[known[at + 1]]
         else:
             at, states = at[known[at + depth]], states[known[at + depth]]
-        held.append(np.unique(states << 32 | stream[at + depth], return_counts=True))
+        yield states << 32 | stream[at + depth]
+
+
+def _buckets(keys: np.ndarray, size: int) -> np.ndarray:
+    """The bucket of each phrase; ``size`` is a power of two."""
+    return (scramble(keys.view(np.uint64)) & np.uint64(size - 1)).view(np.int64)
+
+
+def _fill(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, whole: bool, size: int,
+          support: int) -> Iterator[pa.RecordBatch]:
+    """How many extensions fall into each bucket in this task, up to ``support``, in slices."""
+    total = np.zeros(size, np.int32)
+    for keys in _extensions(batches, trie, depth, whole):
+        np.add.at(total, _buckets(keys, size), 1)
+    total = np.minimum(total, support).astype(np.min_scalar_type(support)).reshape(-1, min(size, SLICE))
+    for i in np.flatnonzero(total.any(1)):
+        yield pa.record_batch({"slice": pa.array([i], pa.int64()), "counts": [total[i].tobytes()]})
+
+
+def _full(shares: pa.Table, support: int) -> pa.Table:
+    """Which buckets of a slice hold ``support`` extensions, as bits."""
+    total = 0
+    for counts in shares.column("counts"):
+        total = total + np.frombuffer(counts.as_buffer(), np.min_scalar_type(support)).astype(np.int64)
+    return pa.table({"slice": shares.column("slice")[:1], "full": [np.packbits(total >= support).tobytes()]})
+
+
+def _discover(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, whole: bool, full: np.ndarray,
+              least: int) -> Iterator[pa.RecordBatch]:
+    """Extensions in full buckets that this task has ``least`` times, each once.
+
+    A phrase that is frequent over all tasks has its share of that in one of them at least.
+    """
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        key, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        return key, np.bincount(place, np.concatenate([n for _, n in held])).astype(np.int64)
+
+    def rows(key: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"state": key >> 32, "code": key & 0xFFFFFFFF})
+
+    for keys in _extensions(batches, trie, depth, whole):
+        bucket = _buckets(keys, 8 * len(full))
+        held.append(np.unique(keys[full[bucket >> 3] >> (7 - (bucket & 7)) & 1 > 0], return_counts=True))
         if sum(len(k) for k, _ in held) > HELD:
             held = [merged()]
             if len(held[0][0]) > HELD // 2:
-                yield rows(*held.pop())
+                yield rows(held.pop()[0])  # all of them, as more may follow
     if held:
         key, n = merged()
-        yield rows(key[n > miss], n[n > miss] - miss)
-    yield rows(np.array([-1 << 32]), np.array([miss]))
+        yield rows(key[n >= least])
 
 
 def _reached(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -272,22 +307,32 @@ def _add_up(shares: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_blocks(shares.column("block").to_numpy()[:1], counts)])
 
 
-def _candidates(coded: DataFrame, trie: Trie, depth: int, support: int, whole: bool) -> DataFrame:
-    """``state`` and ``code`` of all phrases of ``depth + 1`` words that may be frequent, and few others."""
-    miss = support // (2 * max(1, coded.rdd.getNumPartitions()))
+def _candidates(coded: DataFrame, trie: Trie, depth: int, support: int, whole: bool, size: int) -> DataFrame:
+    """``state`` and ``code`` of all phrases of ``depth + 1`` words that may be frequent, and few others.
+
+    Phrases are first counted in ``size`` hashed buckets: one in a bucket below ``support`` is rare for certain.
+    """
     shared = coded.sparkSession.sparkContext.broadcast(trie)
-    gains = stored(coded.mapInArrow(lambda b: _discover(b, shared.value, depth, miss, whole),
-                                    "state long, code long, gain long")
-                   .groupBy("state", "code").agg(F.sum("gain").alias("gain")), "phrase-gains")
+    slices = (coded.mapInArrow(lambda b: _fill(b, shared.value, depth, whole, size, support),
+                               "slice long, counts binary")
+              .groupBy("slice").applyInArrow(lambda t: _full(t, support), "slice long, full binary").toArrow())
+    full = np.zeros((-(-size // SLICE), min(size, SLICE) // 8), np.uint8)
+    for i, bits in zip(slices.column("slice").to_pylist(), slices.column("full")):
+        full[i] = np.frombuffer(bits.as_buffer(), np.uint8)
+    kept = coded.sparkSession.sparkContext.broadcast(full.ravel())
+    least = -(-support // max(1, coded.rdd.getNumPartitions()))
+    found = stored(coded.mapInArrow(lambda b: _discover(b, shared.value, depth, whole, kept.value, least),
+                                    "state long, code long").distinct(), "phrase-candidates")
     shared.destroy()
-    missed = gains.where("state < 0").agg(F.coalesce(F.sum("gain"), F.lit(0))).first()[0]
-    return gains.where((F.col("state") >= 0) & (F.col("gain") + missed >= support)).select("state", "code")
+    kept.destroy()
+    return found
 
 
-def _frequent(coded: DataFrame, size: int, support: int, longest: int, bound: int) -> list[DataFrame]:
-    """Phrases of two and more words as arrays of codes, with their counts."""
+def _frequent(coded: DataFrame, size: int, total: int, support: int, longest: int, bound: int) -> list[DataFrame]:
+    """Phrases of two and more words as arrays of codes, with their counts; ``total`` counts all coded words."""
     spark, found = coded.sparkSession, []
-    pairs = _candidates(coded, Trie(np.arange(1, size + 1)), 1, support, True)
+    buckets = min(BUCKETS, max(64, 1 << (8 * total // support).bit_length()))  # few are full by chance
+    pairs = _candidates(coded, Trie(np.arange(1, size + 1)), 1, support, True, buckets)
     tries = max(1, -(-pairs.count() // bound))
     for i in range(tries):
         first = np.arange(1, size + 1)
@@ -296,7 +341,7 @@ def _frequent(coded: DataFrame, size: int, support: int, longest: int, bound: in
         new = pairs.where(F.col("state") % tries == i)
         for depth in range(1, longest):
             if depth > 1:
-                new = _candidates(coded, trie, depth, support, tries == 1)
+                new = _candidates(coded, trie, depth, support, tries == 1, buckets)
             new = new.toArrow()
             parents, codes = (new.column(x).to_numpy() for x in ("state", "code"))
             grown = trie.grow(parents, codes)
@@ -362,8 +407,8 @@ def mine_phrases(docs: DataFrame, support: int = 100, longest: int = 5, limit: i
     A null text is empty, and a null ``lang`` is ``und``.  Rows that repeat count each time.  An empty table, or one
     where nothing is frequent, gives no rows.
 
-    Texts are stored once as runs of codes of their frequent words.  Then, for each length, tasks list the
-    extensions of known phrases, leaving out what is too rare in each of them to matter; these candidates go into a
+    Texts are stored once as runs of codes of their frequent words.  Then, for each length, tasks count the
+    extensions of known phrases in hashed buckets, and list those in full buckets; these candidates go into a
     double-array trie, and a pass that moves all places of a text through the trie at once counts them exactly.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
@@ -373,9 +418,9 @@ def mine_phrases(docs: DataFrame, support: int = 100, longest: int = 5, limit: i
     totals = counts.where("word is null").select("lang", "n")
     words = stored(with_positions(counts.where("word is not null"), [F.desc("n"), F.asc("lang"), F.asc("word")], "code")
                    .withColumn("code", F.col("code").cast("int")), "word-codes")
-    size = words.count()
+    size, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     single = words.select(F.array("code").alias("words"), "n")
-    frames = _frequent(_code_texts(texts, words, vocabulary), size, support, longest, bound) if size else []
+    frames = _frequent(_code_texts(texts, words, vocabulary), size, total, support, longest, bound) if size else []
     scored = _scored(reduce(DataFrame.unionByName, frames, single), words, totals)
     best = top_n_per_group(scored, ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")], limit)
     return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
