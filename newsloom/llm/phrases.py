@@ -20,6 +20,8 @@ VOCABULARY = 4_000_000
 PHRASES = 1_000_000
 #: Distinct phrases that a task collects before it hands them on.
 HELD = 1 << 22
+#: Words that a task goes through, about: every task may list the same frequent phrases, so few large ones list less.
+CODES = 1 << 23
 #: Buckets that phrases are first counted in, at most; there are as many as the corpus needs up to that.
 BUCKETS = 1 << 24
 #: Buckets that a task returns together.
@@ -331,6 +333,7 @@ def _candidates(coded: DataFrame, trie: Trie, depth: int, support: int, whole: b
 def _frequent(coded: DataFrame, size: int, total: int, support: int, longest: int, bound: int) -> list[DataFrame]:
     """Phrases of two and more words as arrays of codes, with their counts; ``total`` counts all coded words."""
     spark, found = coded.sparkSession, []
+    coded = coded.coalesce(max(spark.sparkContext.defaultParallelism, -(-total // CODES)))
     buckets = min(BUCKETS, max(64, 1 << (8 * total // support).bit_length()))  # few are full by chance
     pairs = _candidates(coded, Trie(np.arange(1, size + 1)), 1, support, True, buckets)
     tries = max(1, -(-pairs.count() // bound))
