@@ -17,9 +17,11 @@ _TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool
 
 def schema_error(value, schema: dict, at: str = "") -> str | None:
     """The first way in which ``value`` breaks a JSON schema (type, enum, required, properties, items)."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("number", "integer")):
-        return f"{at or '/'}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, _TYPES[k]) and not (isinstance(value, bool) and k in ("number", "integer"))
+                         for k in kinds):
+        return f"{at or '/'}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at or '/'}: not an allowed value"
     if isinstance(value, dict):
@@ -51,10 +53,11 @@ def _written(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Ite
                 message["call_id"] = row["call_id"]
             if row["tool"] is not None:
                 try:
-                    given = json.loads(row["arguments"] or "{}", parse_constant=lambda x: 1 / 0)
+                    given = json.loads(row["arguments"] or "{}")
+                    canonical({"arguments": given}).encode()  # fails on what JSON or UTF-8 cannot write
                     schema = schemas.get(row["tool"])
                     error = "unknown tool" if schema is None else schema_error(given, schema)
-                except (ValueError, ZeroDivisionError, RecursionError):
+                except (ValueError, RecursionError):
                     given, error = row["arguments"], "arguments are not JSON"
                 message |= {"tool": row["tool"], "arguments": given}
             errors.append(error)
@@ -76,6 +79,10 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     (result without a call), ``repeated`` (identifier used before) or ``cyclic`` (a call that waits for itself, or for one that does).
     ``error`` tells why the arguments break the tool's schema.  Needed calls that don't exist are ignored.
 
+    Arguments that are not JSON, or hold numbers beyond doubles or broken characters, have an ``error`` and stay as
+    text; null ones are an empty object.  Rows with a null ``conv_id``, ``turn`` or identifier are linked to nothing.
+    Rows that repeat each give a message, other columns are ignored, and an empty table gives no rows.
+
     Each round of ordering settles the calls whose needs are settled, so rounds follow the longest chain.
     """
     names = ["conv_id", "turn", "role", "text", "call_id", "tool", "arguments", "needs"]
