@@ -20,16 +20,20 @@ from newsloom.llm.stored import stored
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
+#: The one token that is no piece of text but is read where a text spells it; its id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
+
+
 @functools.lru_cache(1)
 def encoder(ranks: str) -> tiktoken.Encoding:
     """The byte-level BPE encoder of a rank file (lines of base64 token and id)."""
     with open(ranks, "rb") as lines:
         found = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=found, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=found, special_tokens={END_OF_TEXT: len(found)})
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], ranks: str, capacity: int, end: int) -> Iterator[pa.RecordBatch]:
-    encode = encoder(ranks).encode_ordinary
+    encode = functools.partial(encoder(ranks).encode, allowed_special="all")
     for batch in batches:
         rows = []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
