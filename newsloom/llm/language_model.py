@@ -274,7 +274,7 @@ def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 2) ->
     Tokens are lower-case words and one end.  ``base_score`` sums log10((c + 0.5) / (N + 0.5 (V + 1))) over
     them.  ``score`` is the log10 probability under a causal self-attention model: from the ids before a word it
     tells which class of subwords opens the word; within the class, a known word has its share of the training
-    tokens, and any word can be spelled in subwords.  Windows of 32 ids overlap by 4 and score each id once.
+    tokens, and any word can be spelled in subwords.  The end has its share of the training tokens.  Windows of 32 ids overlap by 4 and score each id once.
 
     Counts cover the whole training part.  The network trains in rounds: every task goes through one in ``every``
     windows of its partition, others each time, and the weights are averaged.  With as many rounds as ``every``, each
@@ -342,9 +342,12 @@ def score_texts(docs: DataFrame, ranks: str, rounds: int = 2, every: int = 2) ->
                                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / smooth)).alias("rest"),
                                 (F.sum(F.coalesce(either, "spelled")) / float(np.log(10))).alias("rest_score")))
     end = float(np.log10((texts + 0.5) / smooth))
+    # At every token a text either ends or goes on with a word, so that all texts together have probability 1.
+    stop = (texts + 0.5) / (smooth + 0.5)
+    length = float(np.log10(stop)) + (F.col("n_tokens") - 1) * float(np.log10(1 - stop))
     return (scored.drop("rare").join(rare, "row", "left")
             .select("doc_id", "held_out", "n_tokens",
                     (F.col("frequent") + F.coalesce("more", F.lit(0)) + int(texts > 0)).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base") + F.coalesce("rest", F.lit(0.0)) + end).alias("base_score"),
-                    (F.col("score") + F.coalesce("rest_score", F.lit(0.0)) + end).alias("score")))
+                    (F.col("score") + F.coalesce("rest_score", F.lit(0.0)) + length).alias("score")))
