@@ -80,8 +80,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, count: str | None
 
     A line goes if an earlier line has the same words, or the same but for one word substituted, inserted or
     deleted.  Earlier means a smaller (``doc_id``, line number); lines are compared as given, whether or not
-    the earlier one goes itself.  Lines of fewer than ``min_words`` words go only if an earlier line has the same
-    words: one word is too much of them.  Lines without a word stay.
+    the earlier one goes itself.  A line of fewer than ``min_words`` words is compared with equal lines only, for one
+    word is too much of it: it neither goes nor makes a line go for being one word apart.  Lines without a word stay.
 
     Returns the given columns and rows with ``text`` cut; ``count`` names an extra column for the number of
     lines taken out.  A null text stays null, and a text whose lines all went is empty.  A null ``doc_id``

@@ -123,6 +123,16 @@ def test_packing_round_trip(docs, texts):
         assert at <= 256
 
 
+def test_end_of_text_in_a_text_is_one_token(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["<|endoftext|>", "a <|endoftext|> b<|endoftext|>", "<|endoftext|"]
+    got = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks()).collect()
+    want = {i: np.array(tokenizer.encode(t, add_special_tokens=False).ids + [2], "<u4") for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.length, r.ids_crc32) for r in got} == {
+        i: (len(ids), zlib.crc32(ids.tobytes())) for i, ids in want.items()}
+
+
 def test_best_fit_fills_gaps():
     runs = best_fit({7: 3, 3: 5, 2: 1, 10: 1}, 10)
     assert max(first + n for _, _, n, first, _ in runs) == 5  # 48 ids need 5 sequences of 10
@@ -260,6 +270,31 @@ def test_tool_calls(spark):
     assert schema_error(True, {"type": "integer"})
 
 
+def test_tool_arguments_that_cannot_be_written(spark):
+    # Made-up calls: a number beyond doubles, half a surrogate pair, and a type with a choice.
+    given = ['{"x":1e999}', '{"x":"\\ud800"}', '{"x":null}', '{"x":"1"}', '{"x":NaN}', None]
+    rows = [(1, i, "assistant", f"c{i}", "f", a, "k") for i, a in enumerate(given)]
+    calls = spark.createDataFrame(rows + rows[2:3], "conv_id long, turn long, role string, call_id string, tool string, "
+                                                    "arguments string, state string")
+    calls = calls.selectExpr("*", "cast(null as string) text", "cast(null as array<string>) needs")
+    schemas = {"f": {"properties": {"x": {"type": ["integer", "null"]}}}}
+    got = sorted((r.turn, r.error) for r in link_tool_calls(calls, schemas).collect() if r.error)
+    bad = "arguments are not JSON"
+    assert got == [(0, bad), (1, bad), (3, "/x: not of type integer or null"), (4, bad)]
+    assert link_tool_calls(calls, schemas).count() == 7
+    assert link_tool_calls(calls.limit(0), schemas).isEmpty()
+
+
+def test_scores_of_all_texts_add_up_to_one_at_most(spark):
+    ids = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 5 == 1]
+    learn = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 5 != 1][:20]
+    asked = [" ".join(t) for n in range(4) for t in itertools.product(["red", "green", "blue"], repeat=n)]
+    rows = [*zip(ids, asked), *((i, "red green blue") for i in learn)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), ranks()).where("held_out").collect()
+    assert len(got) == len(asked)
+    assert 0 < sum(10 ** r.score for r in got) <= 1
+
+
 def test_text_scores(docs, texts):
     got = {r.doc_id: r for r in score_texts(docs, ranks(), every=1).collect()}
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in texts}
