@@ -24,8 +24,10 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that stand earlier; those with nothing left go."""
-    cut = remove_repeated_lines(docs).where(F.length(F.trim("text")) > 0)
+    """Documents without lines that stand earlier; those without a word left go, null texts too."""
+    cut = remove_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
