@@ -22,6 +22,21 @@ def _line_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return text, number, np.searchsorted(texts.starts, start), np.searchsorted(texts.starts, end)
 
 
+def _placed(batch: pa.RecordBatch, line: np.ndarray, text: np.ndarray, number: np.ndarray) -> dict:
+    """Columns of lines: hash, document and line number."""
+    return {"line": line.view(np.int64), "key": batch.column("key").take(pa.array(text)),
+            "mark": batch.column("mark").take(pa.array(text)), "number": number.astype(np.int32)}
+
+
+def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash of each line that has a word."""
+    for batch in sliced(batches):
+        texts = Texts(batch.column("text"))
+        text, number, a, b = _line_words(texts)
+        full = b > a
+        yield pa.record_batch(_placed(batch, span_hashes(texts.hashes(), a[full], b[full]), text[full], number[full]))
+
+
 def _lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Hashes of each line and of its halves.
 
@@ -34,17 +49,14 @@ def _lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
         full = b > a
         text, number, a, b = text[full], number[full], a[full], b[full]
         words = texts.hashes()
-        line = span_hashes(words, a, b).view(np.int64)
+        placed = _placed(batch, span_hashes(words, a, b), text, number)
         long = b - a >= min_words
         cut = np.concatenate([[0], np.cumsum(4 * long)]).astype(np.int32)
         a, b, halves = a[long], b[long], []
         for n in ((b - a) // 2, (b - a - 1) // 2):
             halves += [span_hashes(words, a, a + n), span_hashes(words, b - n, b) ^ _SUFFIX]
         halves = np.stack(halves, 1).view(np.int64)
-        yield pa.record_batch({
-            "line": line, "halves": pa.ListArray.from_arrays(cut, halves.ravel()),
-            "key": batch.column("key").take(pa.array(text)), "mark": batch.column("mark").take(pa.array(text)),
-            "number": number.astype(np.int32)})
+        yield pa.record_batch(placed | {"halves": pa.ListArray.from_arrays(cut, halves.ravel())})
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,9 +82,10 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before, after = span_hashes(words, a[line], place), span_hashes(words, place + skip, b[line])
             out.append((scramble(before * _SUFFIX + after).view(np.int64), line))
         variant, line = (np.concatenate(x) for x in zip(*out))
+        of = pa.array(text[at][line])
         yield pa.record_batch({
-            "variant": variant, "line": span_hashes(words, a, b).view(np.int64)[line],
-            "key": batch.column("key").take(pa.array(text[at][line])), "number": number[at][line].astype(np.int32)})
+            "variant": variant, "key": batch.column("key").take(of), "mark": batch.column("mark").take(of),
+            "number": number[at][line].astype(np.int32)})
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 5, count: str | None = None) -> DataFrame:
@@ -94,27 +107,29 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, count: str | None
     keyed = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("key"),
                         F.xxhash64("text").alias("mark"))
     texts = keyed.select("key", "mark", F.coalesce("row.text", F.lit("")).alias("text"))
-    lines = stored(texts.mapInArrow(lambda b: _lines(b, min_words),
-                                    "line long, halves array<long>, key long, mark long, number int"), "lines")
-    first = F.min(F.struct("key", "number", "mark")).alias("first")
-    distinct = stored(lines.groupBy("line").agg(first, F.min("halves").alias("halves"), F.count("*").alias("copies")),
+    place = F.struct("key", "number", "mark")
+    halved = texts.mapInArrow(lambda b: _lines(b, min_words),
+                              "line long, key long, mark long, number int, halves array<long>")
+    distinct = stored(halved.groupBy("line").agg(F.min(place).alias("first"), F.min("halves").alias("halves"),
+                                                 F.count("*").alias("copies")).select("line", "first.*", "halves", "copies"),
                       "distinct-lines")
-    halves = distinct.select("line", "first", F.explode(F.array_distinct("halves")).alias("half"))
+    halves = distinct.select("line", "key", "number", "mark", F.explode(F.array_distinct("halves")).alias("half"))
     common = stored(halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high"))
                     .where("low != high").select("half"), "common-halves")
-    near = (halves.join(common, "half").select("line", "first").distinct()
-            .groupBy("first.key", "first.mark").agg(F.collect_list("first.number").alias("numbers")))
-    variants = stored(texts.join(near, ["key", "mark"]).select("key", "text", "numbers").mapInArrow(
-        _variants, "variant long, line long, key long, number int"), "line-variants")
+    near = (halves.drop("line").join(common, "half")
+            .groupBy("key", "mark").agg(F.collect_set("number").alias("numbers")))
+    variants = stored(texts.join(near, ["key", "mark"]).mapInArrow(
+        _variants, "variant long, key long, mark long, number int"), "line-variants")
     order = F.struct("key", "number")
     earliest = stored(variants.groupBy("variant").agg(F.min(order).alias("low"), F.max(order).alias("high"))
                       .where("low < high").select("variant", "low"), "variant-firsts")
-    late = variants.join(earliest, "variant").where(F.col("low") < order).select("line").distinct()
-    known = stored(distinct.join(late.withColumn("late", F.lit(True)), "line", "left")
-                   .where("late or copies > 1").select("line", "first", F.coalesce("late", F.lit(False)).alias("late")),
-                   "repeated-lines")
-    gone = (lines.drop("halves").join(known, "line")
-            .where(F.col("late") | (F.struct("key", "number", "mark") != F.col("first")))
+    late = (variants.join(earliest, "variant").where(F.col("low") < order).select("key", "number", "mark").distinct()
+            .withColumn("late", F.lit(True)))
+    known = stored(distinct.drop("halves").join(late, ["key", "number", "mark"], "left")
+                   .where("late or copies > 1")
+                   .select("line", place.alias("first"), F.coalesce("late", F.lit(False)).alias("late")), "repeated-lines")
+    lines = texts.mapInArrow(_whole_lines, "line long, key long, mark long, number int")
+    gone = (lines.join(known, "line").where(F.col("late") | (place != F.col("first")))
             .groupBy("key", "mark").agg(F.collect_set("number").alias("gone")))
     split = F.split("row.text", "\n", -1)
     stay = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "gone")
