@@ -22,6 +22,15 @@ NOTICES = {
                  "associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met",
+    "ISC grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                 "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                 "copies",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "LGPL": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "GPL": "under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "CC-BY-4.0": "Licensed under CC BY 4.0",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+    "All rights reserved": "All rights reserved",
 }
 
 
@@ -67,6 +76,21 @@ def patience(text: list[int], other: list[int]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def _closest(finds: list[tuple]) -> list[tuple]:
+    """Of finds ``(fit, text, start, end, ...)`` that overlap, the one that fits best; the first if they fit alike.
+
+    Starts and ends count through all texts, so the result is in order of place.
+    """
+    kept = []
+    for find in sorted(finds, key=lambda x: -x[0]):
+        place = find[1:4]
+        at = bisect_left(kept, place, key=lambda x: x[1:4])
+        before, after = kept[max(at - 1, 0):at], kept[at:at + 1]
+        if all(x[3] <= find[2] for x in before) and all(find[3] <= x[2] for x in after):
+            kept.insert(at, find)
+    return kept
+
+
 def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str], coverage: float) -> Iterator[pa.RecordBatch]:
     known = Texts(pa.array(list(notices.values())), _FOLD)
     words = known.hashes()
@@ -75,7 +99,7 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str], coverage:
         texts = Texts(batch.column("text"), _FOLD)
         hashes = texts.hashes()
         some = np.flatnonzero(np.isin(hashes, words))
-        rows = []
+        finds = []
         for name, want in zip(notices, wanted):
             places = some[np.isin(hashes[some], want)]
             need, reach = int(np.ceil(coverage * len(want) - 1e-9)), 2 * len(want)
@@ -92,8 +116,10 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str], coverage:
                 pairs = patience(part.tolist(), want.tolist())
                 if len(pairs) >= need and pairs[0][0] == 0:
                     done = at + pairs[-1][0] + 1
-                    rows.append((batch.column("doc_id")[text].as_py(), name, int(at - texts.first[text]),
-                                 int(done - at), len(pairs) / len(want)))
+                    fit = len(pairs) / max(len(want), done - at)
+                    finds.append((fit, text, int(at), int(done), name, len(pairs) / len(want)))
+        rows = [(batch.column("doc_id")[text].as_py(), name, int(at - texts.first[text]), int(done - at), share)
+                for _, text, at, done, name, share in _closest(finds)]
         columns = list(zip(*rows)) or [[]] * 5
         types = {"doc_id": pa.int64(), "license": pa.string(), "start": pa.int64(), "n_words": pa.int64(),
                  "coverage": pa.float64()}
@@ -104,8 +130,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage:
     """``doc_id``, ``license``, ``start``, ``n_words`` and ``coverage`` of every notice found.
 
     A notice counts if patience alignment finds the share ``coverage`` of its words, in order, within a stretch
-    of twice its length.  ``start`` and ``n_words`` count words without punctuation.  Null and empty texts have
-    none; repeated rows give repeated finds.  Other columns are ignored.
+    of twice its length.  Where notices overlap, as those of related licenses do, the closest one counts.
+    ``start`` and ``n_words`` count words without punctuation.  Null and empty texts have none; repeated rows
+    give repeated finds.  Other columns are ignored.
     """
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         lambda b: _scan(b, notices, coverage),

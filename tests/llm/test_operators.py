@@ -16,7 +16,7 @@ import pytest
 
 from newsloom.llm.language_model import OVERLAP, SHAPES, WINDOW, _train, forward, gradient, score_texts, unpack
 from newsloom.llm.leaks import leaked_items, without_leaks
-from newsloom.llm.licenses import find_licenses, patience
+from newsloom.llm.licenses import NOTICES, find_licenses, patience
 from newsloom.llm.lines import remove_repeated_lines
 from newsloom.llm.packing import best_fit, pack_documents
 from newsloom.llm.quality import keep_good_documents, score_quality
@@ -241,6 +241,15 @@ def test_licenses(spark):
     assert patience([1, 9, 2, 3, 3, 4], [1, 2, 3, 4]) == [(0, 0), (2, 1), (4, 2), (5, 3)]
 
 
+def test_related_licenses_are_told_apart(spark):
+    texts = {text: name for name, text in NOTICES.items()}
+    rows = [(i, f"Some words before. {text}. Some words after.") for i, text in enumerate(texts)]
+    rows.append((99, "We reserved all rooms; the rights of guests are all kept."))
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.start, r.coverage) for r in found) == [
+        (i, name, 3, 1.0) for i, name in enumerate(texts.values())]
+
+
 def test_lists_at_fetch(spark):
     entries = spark.createDataFrame(
         [("bad", "a.example", "add", "2024-01-01"), ("bad", "a.example", "remove", "2024-02-01"),
