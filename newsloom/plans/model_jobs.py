@@ -213,8 +213,7 @@ def segmented_titles(raw: DataFrame, lexicon: DataFrame, col: str = "title") ->
     """``(raw, title)``: each distinct raw title cleaned and segmented, words joined by spaces."""
     distinct = raw.select(F.col(col).alias("raw")).where(F.col("raw").isNotNull()).distinct().withColumn(
         "text", text.clean_title(F.col("raw")))
-    seg = segment.segment(distinct.select("text"), lexicon).select("text", F.array_join("words", " ").alias("title"))
-    return distinct.join(seg, "text", "left").select("raw", F.coalesce("title", F.lit("")).alias("title"))
+    return segment.with_words(distinct, lexicon).select("raw", F.array_join("words", " ").alias("title"))
 
 
 def predict_request_labels(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
