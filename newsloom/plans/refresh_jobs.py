@@ -40,8 +40,7 @@ def refresh(pages: DataFrame, store: DataFrame, lexicon: DataFrame, releases: Re
         "fetched_at", "page_id", "item_no", "label", "title", "time")).alias("r")).select("url", "r.*").checkpoint()
     fresh = _without(_without(first, store, "url"), releases.read("news", NEWS), "url").withColumn(
         "text", text.clean_title(F.coalesce("title", F.lit(""))))
-    cut = segment.segment(fresh.select("text"), lexicon).select("text", F.array_join("words", " ").alias("corpus_title"))
-    news = fresh.join(cut, "text").select("url", "label", "title", "time", "corpus_title", "page_id", "item_no").checkpoint()
+    news = segment.with_words(fresh, lexicon).withColumn("corpus_title", F.array_join("words", " ")).select("url", "label", "title", "time", "corpus_title", "page_id", "item_no").checkpoint()
     empty = listing.item_counts(pages, keep=("page_id", "url", "fetched_at")).where("items = 0").drop("items")
     releases.append({"news": news, "corpus": news.select("label", F.col("corpus_title").alias("title")),
                      "failed": _without(empty, releases.read("failed", FAILED), "page_id")})
