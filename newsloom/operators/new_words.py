@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .small import size_checked_broadcast
+
+WORD_BROADCAST_ROWS = 1_000_000
 HAN = r"^\p{IsHan}+$"
 
 
@@ -34,13 +37,15 @@ def new_words(texts: DataFrame, known: DataFrame, longest: int = 4, least: int =
 
     ``n`` counts occurrences, overlaps included.  ``cohesion`` is how many times more often the word occurs than its two
     parts would meet by chance, for the cut where that is least.  ``freedom`` is the entropy of the neighbouring
-    characters on the side where it is less.  Occurrences are counted per neighbourhood before anything is joined, and
-    neighbours are looked at only for runs that are frequent, unknown and tight.
+    characters on the side where it is less.  Runs are counted on their own first; neighbours are looked at in a second
+    pass, only for runs that are frequent, unknown and tight, so that the many others are never stored with theirs.
     """
-    runs = _runs(texts, longest).groupBy("word", "before", "after").agg(F.count(F.lit(1)).alias("n")).persist()
+    texts = texts.select("text").persist()
+    runs = _runs(texts, longest)
+    counts = runs.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).persist()
     try:
-        counts = runs.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least).persist()
-        total = runs.where(F.length("word") == 1).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        han = F.length(F.regexp_replace("text", r"[^\p{IsHan}]", ""))
+        total = texts.agg(F.coalesce(F.sum(han), F.lit(0))).first()[0]
         unknown = counts.where(F.length("word") > 1).join(known.select("word"), "word", "left_anti")
         cuts = unknown.select("word", "n", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("cut"))
         parts = cuts.select("word", "n", F.substring(F.col("word"), F.lit(1), F.col("cut")).alias("first"),
@@ -49,12 +54,13 @@ def new_words(texts: DataFrame, known: DataFrame, longest: int = 4, least: int =
         tight = (parts.join(counts.select(F.col("word").alias("first"), F.col("n").alias("n_first")), "first")
                  .join(counts.select(F.col("word").alias("last"), F.col("n").alias("n_last")), "last")
                  .groupBy("word", "n").agg(F.min(F.col("n") * F.lit(float(total)) / (F.col("n_first") * F.col("n_last")))
-                                           .alias("cohesion")).where(F.col("cohesion") >= cohesion))
-        near = runs.join(tight.select("word"), "word", "left_semi")
+                                           .alias("cohesion")).where(F.col("cohesion") >= cohesion)).checkpoint()
+        near = (runs.join(size_checked_broadcast(tight.select("word"), WORD_BROADCAST_ROWS), "word", "left_semi")
+                .groupBy("word", "before", "after").agg(F.count(F.lit(1)).alias("n")).checkpoint())
         free = _entropy(near, "before").join(_entropy(near, "after"), "word").select(
             "word", F.least("before", "after").alias("freedom"))
         found = tight.join(free.where(F.col("freedom") >= freedom), "word").select("word", "n", "cohesion", "freedom")
         return found.checkpoint()
     finally:
-        runs.unpersist()
+        texts.unpersist()
         counts.unpersist()
