@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import clean_title
-from newsloom.operators import segment
+from newsloom.operators import segment, similar_titles
 from newsloom.operators.similar_titles import most_similar
 from newsloom.plans import discovery_jobs, text_jobs
 from tests.conftest import data_dir
@@ -103,3 +103,13 @@ def test_suggested_terms_equal_brute_force(spark, cut):
         best = sorted(scores.items(), key=lambda x: (-x[1][0], x[0]))[:20]
         assert [r.score for r in got[topic]] == pytest.approx([s[0] for _, s in best], rel=1e-9)
         assert all((r.in_topic, r.elsewhere) == scores[r.word][1:] for r in got[topic])
+
+
+def test_blocks_of_titles_give_the_same_lists(spark, monkeypatch):
+    titles = spark.createDataFrame([(f"t{k:02d}", [f"w{k % 3}", f"w{k % 5}", f"x{k % 11}"]) for k in range(60)],
+                                   "text string, words array<string>")
+    asked = titles.where("text < 't20'")
+    whole = sorted(tuple(r) for r in similar_titles.most_similar(asked, titles, 4).collect())
+    monkeypatch.setattr(similar_titles, "BLOCK", 7)
+    assert sorted(tuple(r) for r in similar_titles.most_similar(asked, titles, 4).collect()) == whole
+    assert len(whole) == 80
