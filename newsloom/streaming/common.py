@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..sources import news_lines
 
@@ -65,35 +63,29 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return stored.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def _keep_first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest row of a url, if none as early has been handed on."""
-    rows = pd.concat(frames)
-    best = rows.sort_values(list(FIRST)).iloc[:1]
-    place = int(best["landed_us"].iloc[0]), str(best["file_name"].iloc[0]), int(best["line_no"].iloc[0])
-    if not state.exists or place < tuple(state.get):
-        state.update(place)
-        yield best
-
-
 def store_first(spark: SparkSession, accepted_dir: str, schema: T.StructType, out_dir: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Hand on the first row of every ``url`` among the rows that another query writes to ``accepted_dir``.
 
-    First goes by (``landed_us``, ``file_name``, ``line_no``), columns that ``schema`` must have.  The place of each url's
-    first row is kept in the state store, so a trigger costs what its own rows cost, whatever has been stored before.
+    First goes by (``landed_us``, ``file_name``, ``line_no``), columns that ``schema`` must have.  Each url's first row is
+    kept in the state store, so a trigger costs what its own rows cost, whatever has been stored before.  A url that only
+    has later rows in a trigger is not handed on again: its first row carries the time of the trigger that brought it.
     If a row turns up later that comes before the stored one (two files of one drop taken in separate triggers), it is
     handed on too; :func:`first_rows` then returns it in place of the other.
     """
     # A batch that is repeated after a failure replaces its files; what was in the old ones is in the new ones.
     accepted = (spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
                 .option("recursiveFileLookup", "true").parquet(accepted_dir))
-    first = accepted.groupBy("url").applyInPandasWithState(
-        _keep_first, schema, "landed_us long, file_name string, line_no long", "append", GroupStateTimeout.NoTimeout)
+    rest = [name for name in schema.names if name not in ("url", *FIRST)]
+    # Within a trigger the current time is one constant.
+    first = (accepted.withColumn("trigger", F.current_timestamp())
+             .groupBy("url").agg(F.min(F.struct(*FIRST, "trigger", *rest)).alias("r"))
+             .where(F.col("r.trigger") == F.current_timestamp()).select("url", "r.*").select(*schema.names))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
 
-    return run_batches(first, write, checkpoint, available_now)
+    return run_batches(first, write, checkpoint, available_now, output_mode="update")
 
 
 def screen_then_store(spark: SparkSession, lines: DataFrame, screen: Callable[[DataFrame, int], None], accepted_dir: str,

@@ -57,3 +57,16 @@ def test_unreadable_progress_stops_the_stream(spark, scratch_dir):
     land(spark, landing, "b", ["c,t,http://x/1,2016-03-08 10:00"], dt.datetime(2016, 3, 10))
     with pytest.raises(StreamingQueryException):
         ingest.start(spark, landing, out, f"{scratch_dir}/checkpoint").awaitTermination()
+
+
+def test_urls_are_remembered_without_python_and_handed_on_once(spark, scratch_dir, capsys):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    for i in range(3):  # the second and third drop repeat the urls of the first
+        land(spark, landing, f"f{i}", [f"c,t,http://x/{k},2016-03-08 10:00" for k in range(3)], dt.datetime(2016, 3, 9 + i))
+        query = ingest.start(spark, landing, out, f"{scratch_dir}/checkpoint")
+        query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+    handed_on = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/news")
+    assert sorted((r.url, r.file_name) for r in handed_on.collect()) == [(f"http://x/{k}", "f0") for k in range(3)]
