@@ -31,7 +31,8 @@ ALERT_SCHEMA = T.StructType([
 def first_alerts(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Each url's first matching row of ``rows`` with its sorted matched terms."""
     matched = monitor.matched_term_lists(rows.select(F.lower("title").alias("text")), terms)
-    hits = rows.withColumn("text", F.lower("title")).join(matched, "text")
+    # Both sides grow with the lines of a trigger, so neither is broadcast.
+    hits = rows.withColumn("text", F.lower("title")).join(matched.hint("merge"), "text")
     first = hits.groupBy("url").agg(F.min(F.struct(
         F.unix_micros("landed_at").alias("landed_us"), "file_name", "line_no", "label", "title", "time",
         "matched_terms")).alias("r"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsloom.sources.news_lines import LINE_SCHEMA
-from newsloom.streaming import ingest
+from newsloom.streaming import alerts, ingest
 
 
 @pytest.mark.parametrize("files_per_trigger", [1, 2])
@@ -70,3 +70,14 @@ def test_urls_are_remembered_without_python_and_handed_on_once(spark, scratch_di
     assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
     handed_on = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/news")
     assert sorted((r.url, r.file_name) for r in handed_on.collect()) == [(f"http://x/{k}", "f0") for k in range(3)]
+
+
+def test_matching_lines_are_not_broadcast(spark, capsys):
+    rows = spark.createDataFrame(
+        [("c", f"a bad title {i}", f"http://x/{i}", "t", "f", i, dt.datetime(2016, 3, 9)) for i in range(40)],
+        "label string, title string, url string, time string, file_name string, line_no long, landed_at timestamp")
+    found = alerts.first_alerts(rows, spark.createDataFrame([("bad",)], "term string"))
+    assert {(r.url, *r.matched_terms) for r in found.collect()} == {(f"http://x/{i}", "bad") for i in range(40)}
+    capsys.readouterr()
+    found.explain()
+    assert "BroadcastHashJoin [text" not in capsys.readouterr().out
