@@ -26,8 +26,6 @@ CODES = 1 << 23
 BUCKETS = 1 << 24
 #: Buckets that a task returns together.
 SLICE = 1 << 16
-#: Counts that a task returns together.
-SHARE = 256
 #: Free places that are tried for the children of a node before new room is added for them.
 TRIES = 64
 
@@ -260,20 +258,21 @@ def _full(shares: pa.Table, support: int) -> pa.Table:
     return pa.table({"slice": shares.column("slice")[:1], "full": [np.packbits(total >= support).tobytes()]})
 
 
-def _discover(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, whole: bool, full: np.ndarray,
-              least: int) -> Iterator[pa.RecordBatch]:
-    """Extensions in full buckets that this task has ``least`` times, each once.
-
-    A phrase that is frequent over all tasks has its share of that in one of them at least.
-    """
+def _tally(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, whole: bool, full: np.ndarray,
+           parts: int) -> Iterator[pa.RecordBatch]:
+    """How often each extension in a full bucket stands in this task, dealt into ``parts`` by a hash of the phrase."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
-        key, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        return key, np.bincount(place, np.concatenate([n for _, n in held])).astype(np.int64)
+        return _sums(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
 
-    def rows(key: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"state": key >> 32, "code": key & 0xFFFFFFFF})
+    def rows(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        part = (scramble(key.view(np.uint64)) >> np.uint64(32)).view(np.int64) % parts  # buckets go by the lower bits
+        order = np.argsort(part, kind="stable")
+        some, opens = np.unique(part[order], return_index=True)
+        opens = np.append(opens, len(key)).astype(np.int32)
+        return pa.record_batch({"part": some, "phrases": pa.ListArray.from_arrays(opens, key[order]),
+                                "n": pa.ListArray.from_arrays(opens, n[order])})
 
     for keys in _extensions(batches, trie, depth, whole):
         bucket = _buckets(keys, 8 * len(full))
@@ -281,38 +280,29 @@ def _discover(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, whole:
         if sum(len(k) for k, _ in held) > HELD:
             held = [merged()]
             if len(held[0][0]) > HELD // 2:
-                yield rows(held.pop()[0])  # all of them, as more may follow
+                yield rows(*held.pop())
     if held:
-        key, n = merged()
-        yield rows(key[n >= least])
+        yield rows(*merged())
 
 
-def _reached(batches: Iterator[pa.RecordBatch], trie: Trie, depth: int, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often ``depth`` words lead to each of ``ends`` in a partition, in blocks of counts."""
-    total = np.zeros(len(trie.check), np.int64)
-    for stream in _streams(batches):
-        total += np.bincount(_advance(stream, trie, depth)[1], minlength=len(total))
-    counts = np.zeros(-(-len(ends) // SHARE) * SHARE, np.int64)
-    counts[:len(ends)] = total[ends]
-    some = np.flatnonzero(counts.reshape(-1, SHARE).any(1))
-    yield _blocks(some, counts.reshape(-1, SHARE)[some])
-
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its counts."""
+    key, place = np.unique(keys, return_inverse=True)
+    return key, np.bincount(place, counts, len(key)).astype(np.int64)
 
-def _blocks(block: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    opens = np.arange(len(block) + 1, dtype=np.int32) * SHARE
-    return pa.record_batch({"block": block, "counts": pa.ListArray.from_arrays(opens, counts.ravel())})
 
+def _add_up(shares: pa.Table, support: int) -> pa.Table:
+    """The frequent phrases of one part, from the counts of all tasks."""
+    key, n = _sums(*(np.concatenate([c.flatten().to_numpy() for c in shares.column(x).chunks]) for x in ("phrases", "n")))
+    key, n = key[n >= support], n[n >= support]
+    return pa.table({"state": key >> 32, "code": key & 0xFFFFFFFF, "n": n})
 
-def _add_up(shares: pa.Table) -> pa.Table:
-    """One block of counts from those of all partitions."""
-    counts = sum(part.flatten().to_numpy().reshape(-1, SHARE).sum(0) for part in shares.column("counts").chunks)
-    return pa.Table.from_batches([_blocks(shares.column("block").to_numpy()[:1], counts)])
 
+def _extended(coded: DataFrame, trie: Trie, depth: int, support: int, whole: bool, size: int) -> DataFrame:
+    """``state``, ``code`` and count ``n`` of all frequent phrases of ``depth + 1`` words.
 
-def _candidates(coded: DataFrame, trie: Trie, depth: int, support: int, whole: bool, size: int) -> DataFrame:
-    """``state`` and ``code`` of all phrases of ``depth + 1`` words that may be frequent, and few others.
-
-    Phrases are first counted in ``size`` hashed buckets: one in a bucket below ``support`` is rare for certain.
+    Phrases are first counted in ``size`` hashed buckets: one in a bucket below ``support`` is rare for certain.  The
+    others are counted one by one.
     """
     shared = coded.sparkSession.sparkContext.broadcast(trie)
     slices = (coded.mapInArrow(lambda b: _fill(b, shared.value, depth, whole, size, support),
@@ -322,9 +312,11 @@ def _candidates(coded: DataFrame, trie: Trie, depth: int, support: int, whole: b
     for i, bits in zip(slices.column("slice").to_pylist(), slices.column("full")):
         full[i] = np.frombuffer(bits.as_buffer(), np.uint8)
     kept = coded.sparkSession.sparkContext.broadcast(full.ravel())
-    least = -(-support // max(1, coded.rdd.getNumPartitions()))
-    found = stored(coded.mapInArrow(lambda b: _discover(b, shared.value, depth, whole, kept.value, least),
-                                    "state long, code long").distinct(), "phrase-candidates")
+    parts = 4 * coded.rdd.getNumPartitions()
+    found = stored(coded.mapInArrow(lambda b: _tally(b, shared.value, depth, whole, kept.value, parts),
+                                    "part long, phrases array<long>, n array<long>")
+                   .groupBy("part").applyInArrow(lambda t: _add_up(t, support), "state long, code long, n long"),
+                   "longer-phrases")
     shared.destroy()
     kept.destroy()
     return found
@@ -335,7 +327,7 @@ def _frequent(coded: DataFrame, size: int, total: int, support: int, longest: in
     spark, found = coded.sparkSession, []
     coded = coded.coalesce(max(spark.sparkContext.defaultParallelism, -(-total // CODES)))
     buckets = min(BUCKETS, max(64, 1 << (8 * total // support).bit_length()))  # few are full by chance
-    pairs = _candidates(coded, Trie(np.arange(1, size + 1)), 1, support, True, buckets)
+    pairs = _extended(coded, Trie(np.arange(1, size + 1)), 1, support, True, buckets)
     tries = max(1, -(-pairs.count() // bound))
     for i in range(tries):
         first = np.arange(1, size + 1)
@@ -344,29 +336,18 @@ def _frequent(coded: DataFrame, size: int, total: int, support: int, longest: in
         new = pairs.where(F.col("state") % tries == i)
         for depth in range(1, longest):
             if depth > 1:
-                new = _candidates(coded, trie, depth, support, tries == 1, buckets)
+                new = _extended(coded, trie, depth, support, tries == 1, buckets)
             new = new.toArrow()
-            parents, codes = (new.column(x).to_numpy() for x in ("state", "code"))
-            grown = trie.grow(parents, codes)
-            shared = spark.sparkContext.broadcast((trie, grown))
-            blocks = (coded.mapInArrow(lambda b: _reached(b, shared.value[0], depth + 1, shared.value[1]),
-                                       "block long, counts array<long>")
-                      .groupBy("block").applyInArrow(_add_up, "block long, counts array<long>").toArrow())
-            shared.destroy()
-            counts = np.zeros((-(-len(grown) // SHARE), SHARE), np.int64)
-            for block, part in zip(blocks.column("block").to_pylist(), blocks.column("counts")):
-                counts[block] = part.values.to_numpy()
-            place = np.flatnonzero(counts.ravel()[:len(grown)] >= support)
-            before = np.argsort(states)
-            before = before[np.searchsorted(states, parents[place], sorter=before)]
-            trie.check[np.delete(grown, place)] = -1  # candidates that turned out rare
-            states, phrases = grown[place], np.column_stack([phrases[before], codes[place]])
-            if not len(states):
+            if not new.num_rows:
                 break
+            parents, codes, n = (new.column(x).to_numpy() for x in ("state", "code", "n"))
+            before = np.argsort(states)
+            before = before[np.searchsorted(states, parents, sorter=before)]
+            states, phrases = trie.grow(parents, codes), np.column_stack([phrases[before], codes])
             flat = pa.array(phrases.ravel().astype(np.int32))
             opens = np.arange(len(phrases) + 1, dtype=np.int32) * (depth + 1)
             found.append(stored(spark.createDataFrame(pa.table({
-                "words": pa.ListArray.from_arrays(opens, flat), "n": counts.ravel()[place]})), "phrases"))
+                "words": pa.ListArray.from_arrays(opens, flat), "n": n})), "phrases"))
     return found
 
 
@@ -410,9 +391,9 @@ def mine_phrases(docs: DataFrame, support: int = 100, longest: int = 5, limit: i
     A null text is empty, and a null ``lang`` is ``und``.  Rows that repeat count each time.  An empty table, or one
     where nothing is frequent, gives no rows.
 
-    Texts are stored once as runs of codes of their frequent words.  Then, for each length, tasks count the
-    extensions of known phrases in hashed buckets, and list those in full buckets; these candidates go into a
-    double-array trie, and a pass that moves all places of a text through the trie at once counts them exactly.
+    Texts are stored once as runs of codes of their frequent words.  Then, for each length, a pass moves all places of
+    a text at once through a double-array trie of the known phrases and counts their extensions in hashed buckets; a
+    second pass counts those in full buckets exactly, and the frequent ones go into the trie.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counts = (texts.mapInArrow(_count_words, "lang string, word string, hash long, n long")

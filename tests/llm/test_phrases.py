@@ -6,8 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from newsloom.llm import phrases
 from newsloom.llm.phrases import Trie, mine_phrases
 from tests.conftest import spark
 
@@ -74,3 +77,16 @@ def test_trie_finds_its_phrases_and_no_others():
     a, b = (x.ravel() for x in np.meshgrid(np.arange(1, 501), np.arange(1, 501)))
     reached = trie.step(trie.step(np.zeros(len(a), np.int64), a), b)
     assert set(zip(a[reached >= 0], b[reached >= 0])) == set(map(tuple, pairs))
+
+
+def test_tasks_hand_on_exact_counts_in_few_rows():
+    random, trie, everything = np.random.default_rng(2), Trie(np.arange(1, 201)), np.full(8, 255, np.uint8)
+    texts = [np.append(random.integers(1, 201, 50_000), 0).astype(np.int32) for _ in range(3)]
+    tasks = [list(phrases._tally(iter([phrases._row(text)]), trie, 1, True, everything, 8)) for text in texts]
+    assert all(sum(batch.num_rows for batch in task) == 8 for task in tasks)  # for tens of thousands of pairs
+    shares, found = pa.Table.from_batches([batch for task in tasks for batch in task]), {}
+    for part in range(8):
+        frequent = phrases._add_up(shares.filter(pc.equal(shares["part"], part)), 6).to_pydict()
+        found |= dict(zip(zip(frequent["state"], frequent["code"]), frequent["n"]))
+    pairs = Counter(pair for text in texts for pair in zip(text[:-2].tolist(), text[1:-1].tolist()))
+    assert found == {pair: n for pair, n in pairs.items() if n >= 6}
