@@ -17,22 +17,27 @@ def normalize_terms(terms: DataFrame, col: str = "term") -> DataFrame:
     return t.where(F.col("term") != "").distinct()
 
 
-def term_hits(texts: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(text, term)`` for every distinct text containing a term as a literal substring.
+def term_places(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``terms``, once for every place where ``text`` has ``term`` as a literal substring.
 
     Each text position is joined to the terms that start with that
     character (the terms are broadcast after a size check), then the
     candidate is confirmed with one substring comparison.  Work grows with
     text length, not with the number of text-term pairs.
     """
-    t = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
     n = F.length("text")
-    positions = t.where(n > 0).select("text", F.explode_outer(F.sequence(F.lit(1), n)).alias("pos"))
+    positions = rows.where(n > 0).select("*", F.explode_outer(F.sequence(F.lit(1), n)).alias("pos"))
     positions = positions.withColumn("head", F.substring("text", F.col("pos"), 1))
-    keyed = terms.select("term", F.substring("term", 1, 1).alias("head"), F.length("term").alias("tlen"))
+    keyed = terms.select("*", F.substring("term", 1, 1).alias("head"), F.length("term").alias("tlen"))
     cand = positions.join(size_checked_broadcast(keyed, TERM_BROADCAST_ROWS), "head")
     hits = cand.where(F.substring(F.col("text"), F.col("pos"), F.col("tlen")) == F.col("term"))
-    return hits.select("text", "term").distinct()
+    return hits.drop("pos", "head", "tlen")
+
+
+def term_hits(texts: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(text, term)`` for every distinct text containing a term as a literal substring."""
+    t = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
+    return term_places(t, terms.select("term")).distinct()
 
 
 def matched_term_lists(texts: DataFrame, terms: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import clean_title
 from newsloom.operators import segment, similar_titles
 from newsloom.operators.similar_titles import most_similar
+from newsloom.operators.suggest import suggest_terms
 from newsloom.plans import discovery_jobs, text_jobs
 from tests.conftest import data_dir
 
@@ -105,6 +106,22 @@ def test_suggested_terms_equal_brute_force(spark, cut):
         assert all((r.in_topic, r.elsewhere) == scores[r.word][1:] for r in got[topic])
 
 
+def test_suggested_terms_join_no_titles_by_shuffle(spark, monkeypatch):
+    titles = spark.createDataFrame([("ab cd", ["ab", "cd", "cd"]), ("AB cd gh", ["AB", "cd", "gh"]), ("ef", ["ef"]), ("", [])],
+                                   "title string, words array<string>")
+    terms = spark.createDataFrame([("ab ", "x"), ("AB", "x"), ("b c", "x"), (" ", "y")], "term string, topic string")
+    plans, checkpoint = [], type(titles).checkpoint
+
+    def planned(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(type(titles), "checkpoint", planned)
+    got = suggest_terms(titles, terms, spark.createDataFrame([], "word string")).collect()
+    assert [(r.topic, r.word, r.in_topic, r.elsewhere) for r in got] == [("x", "cd", 2, 0), ("x", "gh", 1, 0)]
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
+
+
 def test_blocks_of_titles_give_the_same_lists(spark, monkeypatch):
     titles = spark.createDataFrame([(f"t{k:02d}", [f"w{k % 3}", f"w{k % 5}", f"x{k % 11}"]) for k in range(60)],
                                    "text string, words array<string>")
