@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -24,9 +25,17 @@ WIDTH, WINDOW, OVERLAP, INPUTS, CLASSES = 16, 32, 4, 1024, 64
 BEFORE = 128
 SHAPES = {"embed": (INPUTS + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
+SIZES = {name: math.prod(shape) for name, shape in SHAPES.items()}
+#: Windows that go through the network at once: their arrays fit a core's cache.
+TOGETHER = 64
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[65:91] += 32
 _BEHIND = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+_SCALE = np.float32(WIDTH ** -0.5)
+#: Sums along the last axis are products with ones, which are several times faster.
+_ONES = np.ones((max(WINDOW, CLASSES), 1), np.float32)
+#: Where the numbers of each input's row stand in the flat embedding.
+_ROWS = np.arange(SIZES["embed"]).reshape(SHAPES["embed"])
 
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
@@ -106,8 +115,8 @@ def unpack(weights: np.ndarray) -> dict[str, np.ndarray]:
     """The named matrices of one flat parameter vector (views of it)."""
     out, at = {}, 0
     for name, shape in SHAPES.items():
-        out[name] = weights[at:at + int(np.prod(shape))].reshape(shape)
-        at += int(np.prod(shape))
+        out[name] = weights[at:at + SIZES[name]].reshape(shape)
+        at += SIZES[name]
     return out
 
 
@@ -123,39 +132,46 @@ def forward(p: dict[str, np.ndarray], inputs: np.ndarray):
     # The bounds keep every exponent within range.
     np.clip(q, -4, 4, out=q)
     np.clip(k, -4, 4, out=k)
-    attention = (q * np.float32(WIDTH ** -0.5)) @ np.ascontiguousarray(k.transpose(0, 2, 1))
+    q *= _SCALE
+    attention = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
     np.exp(attention, out=attention)
     attention *= _BEHIND
-    total = attention @ np.ones((WINDOW, 1), np.float32)
+    total = attention @ _ONES[:WINDOW]
     h = attention @ v
     h /= total
     h += x
     out = h @ p["out"]
     out += p["bias"]
-    np.exp(np.minimum(out, 60, out=out), out=out)
+    # The largest exponent that could arise is quickly told from the factors; most batches stay far below the bound.
+    if not np.abs(h).max(initial=0) * np.abs(p["out"]).sum(0).max() + np.abs(p["bias"]).max() < 60:
+        np.minimum(out, 60, out=out)
+    np.exp(out, out=out)
     return out, (x, q, k, v, attention, total, h)
 
 
 def gradient(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, score: np.ndarray) -> np.ndarray:
     """Gradient of the mean cross-entropy over the scored places, as a flat vector."""
     out, (x, q, k, v, attention, total, h) = forward(p, inputs)
-    out /= out.sum(-1, keepdims=True)
-    attention /= total
-    np.put_along_axis(out, classes[..., None], np.take_along_axis(out, classes[..., None], -1) - 1, -1)
-    out *= (score / max(1, score.sum()))[..., None].astype(np.float32)
-    grad = np.zeros(sum(int(np.prod(s)) for s in SHAPES.values()), np.float32)
+    part = (score / max(1, score.sum())).astype(np.float32)[..., None]
+    out *= part / (out @ _ONES[:CLASSES])
+    out.reshape(-1)[np.arange(0, out.size, CLASSES) + classes.ravel()] -= part.ravel()
+    grad = np.zeros(sum(SIZES.values()), np.float32)
     g = unpack(grad)
     product = lambda a, b: (a.transpose(0, 2, 1) @ b).sum(0)
-    g["out"][:], g["bias"][:] = product(h, out), out.sum((0, 1))
-    dh = out @ p["out"].T
-    dv, da = attention.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
-    ds = attention * (da - (da * attention).sum(-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    dx = dh + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-    for name, d in (("query", dq), ("key", dk), ("value", dv)):
+    g["out"][:], g["bias"][:] = product(h, out), (_ONES[:WINDOW].T @ out).sum((0, 1))
+    dx = out @ np.ascontiguousarray(p["out"].T)
+    # ``attention`` is not divided by its sums: what it is multiplied with is.
+    dh = dx / total
+    ds = dh @ np.ascontiguousarray(v.transpose(0, 2, 1))
+    ds -= (dh * (h - x)) @ _ONES[:WIDTH]
+    ds *= attention
+    dq = ds @ k
+    dq *= _SCALE
+    for name, d in (("query", dq), ("key", ds.transpose(0, 2, 1) @ q), ("value", attention.transpose(0, 2, 1) @ dh)):
         g[name][:] = product(x, d)
+        dx += d @ np.ascontiguousarray(p[name].T)
     g["place"][:] = dx.sum(0)
-    np.add.at(g["embed"], inputs, dx)
+    np.add.at(grad[:SIZES["embed"]], _ROWS[inputs].ravel(), dx.ravel())
     return grad
 
 
@@ -202,8 +218,9 @@ def _train(batches: Iterator[pa.RecordBatch], ranks: str, model, turn: int, ever
         mine = scramble(found.ids[place[:, 0]].astype(np.uint64) + place[:, 0].astype(np.uint64)) % every == turn
         place, score = place[mine], score[mine]
         inputs, classes = _inputs(rank, found, place, opening[mine]), group[found.ids[place]]
-        for a in range(0, len(place), 64):
-            grad = gradient(unpack(weights), inputs[a:a + 64], classes[a:a + 64], score[a:a + 64])
+        for a in range(0, len(place), TOGETHER):
+            b = a + TOGETHER
+            grad = gradient(unpack(weights), inputs[a:b], classes[a:b], score[a:b])
             steps += 1
             mean += (grad - mean) * 0.1
             square += (grad ** 2 - square) * 0.01
@@ -223,11 +240,12 @@ def _spell(p: dict[str, np.ndarray], rank: np.ndarray, group: np.ndarray, found:
     inputs, classes = _inputs(rank, found, place, opening), group[found.ids[place]]
     sides = np.zeros((CLASSES, 2), np.float32)
     sides[:, 0], sides[:CLASSES // 2, 1] = 1, 1
-    for a in range(0, len(place), 256):
-        out, mine = forward(p, inputs[a:a + 256])[0], score[a:a + 256]
+    for a in range(0, len(place), TOGETHER):
+        b = a + TOGETHER
+        out, mine = forward(p, inputs[a:b])[0], score[a:b]
         total, start = np.moveaxis(np.log(out @ sides + np.float32(1e-30)), -1, 0)
-        at = place[a:a + 256][mine]
-        one = np.take_along_axis(out, classes[a:a + 256, :, None], -1)[..., 0]
+        at = place[a:b][mine]
+        one = np.take_along_axis(out, classes[a:b, :, None], -1)[..., 0]
         chosen[at] = np.log(one[mine] + np.float32(1e-30)) - total[mine]
         starts[at] = start[mine] - total[mine]
     return chosen, starts

@@ -351,6 +351,12 @@ def test_attention_gradient():
         assert (loss(weights + step) - loss(weights - step)) / 2e-5 == pytest.approx(grad[i], rel=1e-3, abs=1e-6)
 
 
+def test_large_weights_keep_class_weights_finite():
+    weights = np.full(sum(int(np.prod(s)) for s in SHAPES.values()), 5, np.float32)
+    out = forward(unpack(weights), np.zeros((2, WINDOW), int))[0]
+    assert np.isfinite(out.sum(-1)).all() and (out > 0).all()
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (remove_repeated_passages(empty), remove_repeated_lines(empty), pack_documents(empty, ranks()),
