@@ -31,6 +31,29 @@ class Evaluation:
     num_nodes: int
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A way to learn labels: ``prepare`` turns each row into ``inputs`` by itself, ``learn`` fits to prepared rows.
+
+    Rows that several models are fitted to need to be prepared only once.
+    """
+
+    prepare: PipelineModel
+    inputs: tuple[str, ...]
+    learn: Callable[[DataFrame], PipelineModel]
+
+    def prepared(self, rows: DataFrame, *keep: str) -> DataFrame:
+        return self.prepare.transform(rows).select("label", *self.inputs, *keep)
+
+    def fit(self, rows: DataFrame) -> PipelineModel:
+        """One model, all steps included, that labels any table with a segmented ``title``."""
+        train = self.prepared(rows).persist()
+        try:
+            return PipelineModel(stages=[*self.prepare.stages, *self.learn(train).stages])
+        finally:
+            train.unpersist()
+
+
 def tree_stage(model: PipelineModel):
     """The fitted decision tree inside a pipeline model."""
     return next(s for s in model.stages if hasattr(s, "numNodes"))
@@ -47,13 +70,13 @@ def fit_text_classifier(corpus: DataFrame, num_features: int = 20, seed: int = 4
     """
     labelled = corpus.where(F.col("label").isNotNull()).withColumn("split", split_column(F.col("doc_id"), seed,
                                                                                           train_share))
-    fit = tree_classifier(corpus, num_features, seed, max_categories)
-    return fit(labelled.where(F.col("split") == "train")), labelled
+    tree = tree_classifier(corpus, num_features, seed, max_categories)
+    return tree.fit(labelled.where(F.col("split") == "train")), labelled
 
 
 def tree_classifier(corpus: DataFrame, num_features: int = 20, seed: int = 42,
-                    max_categories: int = 4) -> Callable[[DataFrame], PipelineModel]:
-    """A way to fit the category tree to given labelled rows, with weights and encodings of the whole ``corpus``."""
+                    max_categories: int = 4) -> Classifier:
+    """The category tree, to be fitted to labelled rows, with weights and encodings of the whole ``corpus``."""
     text_model = Pipeline(stages=text_stages(num_features)).fit(corpus)
     indexer = VectorIndexer(inputCol="tfidf", outputCol="indexed", maxCategories=max_categories,
                             handleInvalid="keep").fit(text_model.transform(corpus))
@@ -62,15 +85,11 @@ def tree_classifier(corpus: DataFrame, num_features: int = 20, seed: int = 42,
     prepared = PipelineModel(stages=[*text_model.stages, indexer, labels])
     back = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels)
 
-    def fit(rows: DataFrame) -> PipelineModel:
-        train = prepared.transform(rows).select("indexed", "label_idx").persist()
-        try:
-            tree = DecisionTreeClassifier(featuresCol="indexed", labelCol="label_idx", seed=seed, **TREE_PARAMS).fit(train)
-        finally:
-            train.unpersist()
-        return PipelineModel(stages=[*prepared.stages, tree, back])
+    def learn(train: DataFrame) -> PipelineModel:
+        tree = DecisionTreeClassifier(featuresCol="indexed", labelCol="label_idx", seed=seed, **TREE_PARAMS).fit(train)
+        return PipelineModel(stages=[tree, back])
 
-    return fit
+    return Classifier(prepared, ("indexed", "label_idx"), learn)
 
 
 def evaluate(model: PipelineModel, labelled: DataFrame) -> Evaluation:

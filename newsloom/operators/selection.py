@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .classify import Classifier
 from .features import text_stages
 
 FOLDS = 3
-Fit = Callable[[DataFrame], PipelineModel]
 
 
-def text_classifier(estimator: Estimator, num_features: int) -> Fit:
-    """A way to fit ``estimator`` to hashed words of segmented titles; all parts see the given rows only."""
-    def fit(train: DataFrame) -> PipelineModel:
+def text_classifier(estimator: Estimator, num_features: int) -> Classifier:
+    """``estimator`` on hashed words of segmented titles; all that is fitted sees the given rows only."""
+    *hashing, weights = text_stages(num_features)
+
+    def learn(train: DataFrame) -> PipelineModel:
         labels = StringIndexer(inputCol="label", outputCol="label_idx").fit(train)
-        fitted = Pipeline(stages=[*text_stages(num_features), estimator]).fit(labels.transform(train))
+        fitted = Pipeline(stages=[weights, estimator]).fit(labels.transform(train))
         back = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels)
         return PipelineModel(stages=[*fitted.stages, back])
 
-    return fit
+    return Classifier(PipelineModel(stages=hashing), ("tf",), learn)
 
 
-def text_candidates() -> dict[str, Fit]:
+def text_candidates() -> dict[str, Classifier]:
     """Classifiers to compare: naive Bayes learns from few titles, a linear model on weighted words gains with many."""
     return {
         "naive_bayes": text_classifier(NaiveBayes(featuresCol="tf", labelCol="label_idx", smoothing=0.5), 1 << 15),
@@ -47,15 +50,28 @@ def accuracy(model: PipelineModel, rows: DataFrame) -> float:
     return model.transform(rows).agg(F.coalesce(F.avg(hit), F.lit(0.0))).first()[0]
 
 
-def select_classifier(train: DataFrame, candidates: dict[str, Fit]) -> tuple[str, dict[str, float]]:
-    """The candidate with the greatest mean accuracy over folds of ``train`` (``doc_id``, ``label``, ``title``), and all means.
+def mean_accuracy(classifier: Classifier, train: DataFrame) -> float:
+    """The mean accuracy over folds of ``train``, each predicted by a model fitted to the others.
 
-    Each fold is predicted by a model fitted to the others.  Equal means go to the name that comes first.
+    Titles are cut and hashed once for all folds, and the folds are fitted side by side: most steps of a fit are
+    too short to keep a cluster busy.
     """
-    folded = train.withColumn("fold", fold_of(F.col("doc_id"))).persist()
+    folded = classifier.prepared(train.withColumn("fold", fold_of(F.col("doc_id"))), "fold").persist()
+
+    def tested(i: int) -> float:
+        return accuracy(classifier.learn(folded.where(F.col("fold") != i)), folded.where(F.col("fold") == i))
+
     try:
-        means = {name: sum(accuracy(fit(folded.where(F.col("fold") != i)), folded.where(F.col("fold") == i))
-                           for i in range(FOLDS)) / FOLDS for name, fit in candidates.items()}
+        with ThreadPool(FOLDS) as pool:
+            return sum(pool.map(inheritable_thread_target(train.sparkSession)(tested), range(FOLDS))) / FOLDS
     finally:
         folded.unpersist()
+
+
+def select_classifier(train: DataFrame, candidates: dict[str, Classifier]) -> tuple[str, dict[str, float]]:
+    """The candidate with the greatest mean accuracy over folds of ``train`` (``doc_id``, ``label``, ``title``), and all means.
+
+    Equal means go to the name that comes first.
+    """
+    means = {name: mean_accuracy(classifier, train) for name, classifier in candidates.items()}
     return min(means, key=lambda name: (-means[name], name)), means

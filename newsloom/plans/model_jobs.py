@@ -163,7 +163,7 @@ def classifier_selection(spark: SparkSession, data_dir: str, model_dir: str | No
     train = labelled.where("split = 'train'").drop("split")
     candidates = {"reference": classify.tree_classifier(corpus, NUM_FEATURES), **selection.text_candidates()}
     best, means = selection.select_classifier(train, candidates)
-    model = candidates[best](train)
+    model = candidates[best].fit(train)
     model.write().save(model_dir or work_path(spark, "models", "selected", fresh=True))
     test = selection.accuracy(model, labelled.where("split = 'test'"))
     return spark.createDataFrame([(name, mean, name == best, test if name == best else None) for name, mean in means.items()],

@@ -7,6 +7,7 @@ import math
 import os
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -115,3 +116,17 @@ def test_the_chosen_classifier_beats_the_commonest_label(spark, scratch_dir):
     assert best[0].test_accuracy >= 2 * common
     model = PipelineModel.load(f"{scratch_dir}/model")
     assert selection.accuracy(model, test) == pytest.approx(best[0].test_accuracy)
+
+
+def test_titles_are_prepared_once_for_all_folds(spark):
+    classifier = selection.text_candidates()["naive_bayes"]
+    prepared = []
+
+    class Counting:
+        def transform(self, rows):
+            prepared.append(rows)
+            return classifier.prepare.transform(rows)
+
+    rows = spark.range(60).selectExpr("id AS doc_id", "if(id % 2 = 0, 'a', 'b') AS label", "if(id % 2 = 0, 'x y', 'z') AS title")
+    assert selection.mean_accuracy(replace(classifier, prepare=Counting()), rows) == 1
+    assert len(prepared) == 1
