@@ -40,11 +40,11 @@ _ROWS = np.arange(SIZES["embed"]).reshape(SHAPES["embed"])
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
     """Lower-case words, each after one space, as 16-bit subword ids."""
-    encode = encoder(ranks).encode_ordinary
+    encode = functools.partial(encoder(ranks).encode_to_numpy, disallowed_special=())
     for batch in sliced(batches):
         texts = Texts(batch.column("text"), _SMALL)
         plain = joined_words(texts, np.ones(len(texts.starts), bool))
-        ids = [np.array(encode(" " + t.as_py()) if t.as_py() else [], "<u2").tobytes() for t in plain]
+        ids = [encode(" " + t).astype("<u2").tobytes() if t else b"" for t in plain.to_pylist()]
         held = [zlib.crc32(str(i).encode()) % 5 == 1 for i in batch.column("doc_id").to_pylist()]
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "row": batch.column("row"), "held_out": held,
                                "n_tokens": np.diff(texts.first) + 1, "ids": pa.array(ids, pa.binary())})
@@ -208,7 +208,8 @@ def _classes(pairs: np.ndarray, opens: np.ndarray, sweeps: int = 20) -> np.ndarr
 def _train(batches: Iterator[pa.RecordBatch], ranks: str, model, turn: int, every: int) -> Iterator[pa.RecordBatch]:
     """Weights after one pass over a partition's windows of this turn, with the number of windows."""
     opens, (rank, group, weights) = _openers(ranks), model.value
-    weights = weights.copy()
+    # A broadcast array comes with a copy of its type; only with the type itself is ``np.add.at`` fast.
+    weights = weights.astype(np.float32)
     mean, square, steps, seen = np.zeros_like(weights), np.zeros_like(weights), 0, 0
     for batch in sliced(batches, "ids"):
         found = _Ids(batch.column("ids"), opens)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import itertools
 import os
+import pickle
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -334,6 +335,21 @@ def test_training_takes_every_window_once():
     assert sum(seen) == -(-(5000 - OVERLAP) // (WINDOW - OVERLAP))
 
 
+def test_broadcast_weights_train_with_numpys_own_type(monkeypatch):
+    types = []
+
+    def noted(p, *rest):
+        types.append(p["embed"].dtype)
+        return gradient(p, *rest)
+
+    monkeypatch.setattr("newsloom.llm.language_model.gradient", noted)
+    batch = pa.record_batch({"ids": pa.array([np.arange(5000, dtype="<u2").tobytes()], pa.binary())})
+    weights = np.zeros(sum(int(np.prod(s)) for s in SHAPES.values()), np.float32)
+    model = SimpleNamespace(value=pickle.loads(pickle.dumps((np.arange(1 << 16), np.zeros(1 << 16, int), weights))))
+    assert list(_train(iter([batch]), ranks(), model, 0, 1))
+    assert types and all(t is np.dtype(np.float32) for t in types)
+
+
 def test_attention_gradient():
     random = np.random.default_rng(0)
     weights = random.normal(0, 0.2, sum(int(np.prod(s)) for s in SHAPES.values()))
